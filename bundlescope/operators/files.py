@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bundlescope.functions.columns import archive_name, file_name, folder_name
 from bundlescope.functions.text import decoded_text, is_decodable
-from bundlescope.operators.joins import MAX_BROADCAST_ROWS, small_side
+from bundlescope.operators.joins import MAX_BROADCAST_ROWS, small_side, spread
 from bundlescope.operators.runs import run_archives, runs
 from bundlescope.sources.archives import KIND_ARCHIVE, KIND_FILE, unpack
 
@@ -32,7 +32,8 @@ def run_entries(requests: DataFrame, archives: DataFrame, keep_content: bool = T
     pairs = run_archives(runs(requests), archives)
     pairs = small_side(pairs, max_broadcast_rows)
     wanted = pairs.select(F.col("archive_path").alias("path"))
-    targets = archives.join(wanted.distinct(), "path", "left_semi")
+    targets = spread(archives.join(wanted.distinct(), "path", "left_semi"), "path",
+                     source=archives)
     entries = unpack(targets, keep_content=keep_content)
     joined = entries.join(pairs, "archive_path", "inner")
     inner = F.when(F.col("kind") == KIND_FILE, F.col("member")) \

@@ -20,3 +20,19 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def spread(df: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
+    """Hash-spread rows over the cluster when their scan gives too few tasks.
+
+    A Parquet row group cannot be split, so a table of a few large rows
+    (archives, loose files) may arrive as one partition and leave every core
+    but one idle.  When ``source`` (the plain scan behind ``df``) has fewer
+    partitions than the default parallelism, rows are hash-partitioned on
+    ``key``; a large scan that already fills the cluster is left as it is,
+    so no shuffle is added at scale.
+    """
+    spark = df.sparkSession
+    want = spark.sparkContext.defaultParallelism
+    have = (source if source is not None else df).rdd.getNumPartitions()
+    return df.repartition(want, key) if have < want else df

@@ -13,6 +13,7 @@ from bundlescope.operators import files as fo
 from bundlescope.operators import lines as lo
 from bundlescope.operators import runs as ro
 from bundlescope.sources import tables
+from bundlescope.operators.joins import spread
 from bundlescope.sources.archives import unpack
 
 
@@ -65,12 +66,14 @@ def bundle_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored archive, with or without a request."""
-    entries = unpack(tables.bundle_archives(spark, tables_dir), keep_content=False)
+    archives = tables.bundle_archives(spark, tables_dir)
+    entries = unpack(spread(archives, "path"), keep_content=False)
     return fo.archive_inventory(entries)
 
 
 def archive_safety_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    entries = unpack(tables.bundle_archives(spark, tables_dir), keep_content=False)
+    archives = tables.bundle_archives(spark, tables_dir)
+    entries = unpack(spread(archives, "path"), keep_content=False)
     return fo.archive_issues(entries)
 
 
