@@ -34,7 +34,11 @@ def run_entries(requests: DataFrame, archives: DataFrame, keep_content: bool = T
     wanted = pairs.select(F.col("archive_path").alias("path"))
     targets = spread(archives.join(wanted.distinct(), "path", "left_semi"), "path",
                      source=archives)
-    entries = unpack(targets, keep_content=keep_content)
+    return tag_entries(unpack(targets, keep_content=keep_content), pairs)
+
+
+def tag_entries(entries: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Join unpacked rows to (run, archive_path) pairs and build their paths."""
     joined = entries.join(pairs, "archive_path", "inner")
     inner = F.when(F.col("kind") == KIND_FILE, F.col("member")) \
         .otherwise(archive_name("archive_path"))
