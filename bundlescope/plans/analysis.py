@@ -123,3 +123,39 @@ def severity_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     fired = results.where(F.col("fired") & F.col("severity").isin("high", "critical"))
     return fired.join(users, "run_key", "inner").select(
         "run_key", "username", "product", "rule_name", "severity", "hits")
+
+
+#: Every pattern definition as stored.
+PATTERN_CATALOG_SCAN_SQL = """
+SELECT pattern_name, product, pattern_level, folder, file_name, enabled, pattern_schema,
+       rel_version
+FROM pattern_catalog
+"""
+
+#: Every rule definition as stored.
+RULE_CATALOG_SCAN_SQL = """
+SELECT rule_name, product, pattern_name, min_hits, severity, description FROM rule_catalog
+"""
+
+#: Global patterns of the default product, compared exactly.
+PRODUCT_PATTERNS_SQL = """
+SELECT pattern_name, product, pattern_level, folder, file_name, enabled, pattern_schema,
+       rel_version
+FROM pattern_catalog WHERE product = 'Core-SW' AND pattern_level = 'Global'
+"""
+
+#: The six fields the matcher reads.
+PATTERN_FIELDS_SQL = """
+SELECT folder, file_name, pattern_schema, pattern_name, enabled, pattern_level
+FROM pattern_catalog
+"""
+
+#: Rules naming a missing pattern, or with an unusable threshold.
+RULE_CATALOG_VALIDATION_SQL = """
+SELECT r.rule_name, r.product, r.pattern_name,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM pattern_catalog p
+                             WHERE p.pattern_name = r.pattern_name AND p.product = r.product)
+            THEN 'unknown_pattern'
+            WHEN r.min_hits IS NULL OR r.min_hits < 1 THEN 'bad_min_hits' END AS problem
+FROM rule_catalog r
+"""

@@ -106,3 +106,67 @@ def upload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ro.orphan_archives(tables.upload_requests(spark, tables_dir),
                               tables.bundle_archives(spark, tables_dir))
+
+
+#: Bundle name of every distinct archive file name requested.
+BUNDLE_NAME_SQL = """
+SELECT DISTINCT bundle_file, split_part(bundle_file, '###', 1) AS log_bundle
+FROM upload_requests WHERE bundle_file IS NOT NULL
+"""
+
+#: Run key of every request, null when a part is missing.
+RUN_KEY_SQL = """
+SELECT DISTINCT request_id,
+       username || '###' || upload_time || '###' || product || '###'
+         || split_part(bundle_file, '###', 1) AS run_key
+FROM upload_requests
+"""
+
+#: First request and request count of every run.
+UPLOAD_DEDUP_SQL = """
+SELECT username || '###' || upload_time || '###' || product || '###'
+         || split_part(bundle_file, '###', 1) AS run_key,
+       min(request_id) AS request_id, CAST(count(DISTINCT request_id) AS BIGINT) AS requests,
+       min(received_at) AS first_received_at
+FROM upload_requests
+WHERE username IS NOT NULL AND upload_time IS NOT NULL AND product IS NOT NULL
+  AND bundle_file IS NOT NULL
+GROUP BY 1
+"""
+
+#: Upload time parsed day first, null unless it has exactly the expected shape.
+UPLOAD_TIME_TYPED_SQL = """
+SELECT DISTINCT request_id, upload_time,
+       CASE WHEN regexp_full_match(upload_time, '\\d{2}-\\d{2}-\\d{4}@\\d{2}-\\d{2}-\\d{2}\\.\\d{3}')
+            THEN try_strptime(upload_time, '%d-%m-%Y@%H-%M-%S.%g') END AS upload_ts
+FROM upload_requests
+"""
+
+#: Stored archives that no request with a full identity names.
+ORPHAN_ARCHIVES_SQL = """
+SELECT path, length, modification_time
+FROM bundle_archives a
+WHERE NOT EXISTS (
+  SELECT 1 FROM upload_requests r
+  WHERE r.username IS NOT NULL AND r.upload_time IS NOT NULL AND r.product IS NOT NULL
+    AND r.bundle_file IS NOT NULL
+    AND r.bundle_file = regexp_extract(a.path, '[^/]*$'))
+"""
+
+#: Validity of every request with the first reason it cannot become a run.
+UPLOAD_VALIDATION_SQL = """
+WITH r AS (SELECT DISTINCT request_id, username, upload_time, product, bundle_file
+           FROM upload_requests),
+names AS (SELECT DISTINCT regexp_extract(path, '[^/]*$') AS name FROM bundle_archives),
+judged AS (
+  SELECT request_id,
+         CASE WHEN username IS NULL OR upload_time IS NULL OR product IS NULL
+                   OR bundle_file IS NULL THEN 'null_field'
+              WHEN NOT regexp_full_match(upload_time,
+                        '\\d{2}-\\d{2}-\\d{4}@\\d{2}-\\d{2}-\\d{2}\\.\\d{3}')
+                   OR try_strptime(upload_time, '%d-%m-%Y@%H-%M-%S.%g') IS NULL THEN 'bad_time'
+              WHEN bundle_file NOT IN (SELECT name FROM names) THEN 'no_archive'
+         END AS reason
+  FROM r)
+SELECT request_id, reason IS NULL AS valid, reason FROM judged
+"""

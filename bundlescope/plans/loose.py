@@ -49,3 +49,24 @@ def loose_pattern_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     tree = loose_tree(tables.loose_files(spark, tables_dir), keep_content=False)
     return mo.match_files(tree, catalogs.read_pattern_catalog(spark, tables_dir)) \
         .select(*mo.MATCH_COLUMNS)
+
+
+#: Loose files with their path from the run key on.
+FILE_LISTING_SQL = """
+SELECT split_part(rel, '/', 1) AS run_key, rel AS path, length AS size
+FROM (SELECT regexp_extract(path, '^(?:[^/]*/)*?([^/]*###[^/]*/.*)$', 1) AS rel, length
+      FROM loose_files)
+"""
+
+#: Loose files matched against their product's global patterns.
+LOOSE_PATTERN_MATCH_SQL = """
+WITH f AS (
+  SELECT rel AS path, split_part(rel, '/', 1) AS run_key,
+         split_part(split_part(rel, '/', 1), '###', 3) AS product
+  FROM (SELECT regexp_extract(path, '^(?:[^/]*/)*?([^/]*###[^/]*/.*)$', 1) AS rel
+        FROM loose_files))
+SELECT f.path, p.folder, p.file_name, f.run_key, p.pattern_name
+FROM f JOIN pattern_catalog p
+  ON p.product = f.product AND p.pattern_level = 'Global'
+ AND contains(lower(f.path), lower(p.folder)) AND contains(lower(f.path), lower(p.file_name))
+"""

@@ -158,3 +158,12 @@ def bundle_lookup_token(spark: SparkSession, tables_dir: str,
 def bundle_sample(spark: SparkSession, tables_dir: str, bundle: str = LOOKUP_BUNDLE,
                   n: int = SAMPLE_ROWS) -> DataFrame:
     return rep.sample(bundle_lookup(spark, tables_dir, bundle), n)
+
+
+#: Groups of byte-identical non-empty archives.
+DUPLICATE_BUNDLES_SQL = """
+SELECT md5(content) AS content_md5, CAST(count(*) AS BIGINT) AS archives,
+       list_sort(list(path)) AS paths
+FROM bundle_archives WHERE octet_length(content) > 0
+GROUP BY 1 HAVING count(*) >= 2
+"""
