@@ -14,6 +14,8 @@ overwrite ever removes files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,7 @@ from bundlescope.session import checkpoint_root
 
 RUN_KEY = "run_key"
 CLEARED = "_cleared"
+WRITE_ID = "_write_id"
 
 RAW_TABLE = "log_file_raw_database"
 STATUS_TABLE = "log_file_status_database"
@@ -69,7 +72,7 @@ class Store:
         df = reader.schema(schema).load(self.path(table))
         if CLEARED in df.columns:
             df = df.where(~F.col(CLEARED)).drop(CLEARED)
-        return df
+        return df.drop(WRITE_ID)
 
     def read_runs(self, table: str, runs: DataFrame, schema: T.StructType | None = None) -> DataFrame:
         """Rows of the given runs only (a semi join on the partition column,
@@ -96,22 +99,42 @@ class Store:
         return "Done"
 
     def replace_runs(self, table: str, df: DataFrame, runs: DataFrame | None = None) -> str:
-        """Replace the rows of every run in ``df`` (and of every run in
-        ``runs`` that has no rows in ``df``), leaving other runs untouched."""
-        rows = df.withColumn(CLEARED, F.lit(False))
-        if runs is not None:
-            empty = runs.select(RUN_KEY).distinct().join(
-                df.select(RUN_KEY).distinct(), RUN_KEY, "left_anti")
-            markers = empty.select(
-                *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != RUN_KEY else F.col(RUN_KEY)
-                  for f in df.schema.fields],
-                F.lit(True).alias(CLEARED))
-            rows = rows.unionByName(markers)
+        """Replace the rows of every run in ``df`` (and clear every run in
+        ``runs`` that has no rows in ``df``), leaving other runs untouched.
+
+        ``df`` is evaluated once: its rows are written first, tagged with an
+        id of this write; the runs of ``runs`` that received no rows under
+        that id are then written as markers.
+        """
+        write_id = uuid.uuid4().hex
+        self._replace(table, df.withColumn(CLEARED, F.lit(False))
+                      .withColumn(WRITE_ID, F.lit(write_id)))
+        if runs is None:
+            return "Done"
+        wanted = runs.select(RUN_KEY).distinct()
+        try:
+            stored = self.spark.read.format(self.fmt).options(**self.options) \
+                .schema(T.StructType([T.StructField(WRITE_ID, T.StringType()),
+                                      T.StructField(RUN_KEY, T.StringType())])) \
+                .load(self.path(table))
+            present = stored.where(F.col(WRITE_ID) == F.lit(write_id)).select(RUN_KEY).distinct()
+            empty = wanted.join(present, RUN_KEY, "left_anti")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            empty = wanted
+        markers = empty.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != RUN_KEY else F.col(RUN_KEY)
+              for f in df.schema.fields],
+            F.lit(True).alias(CLEARED), F.lit(write_id).alias(WRITE_ID))
+        self._replace(table, markers)
+        return "Done"
+
+    def _replace(self, table: str, rows: DataFrame) -> None:
         (self._writer(rows, "overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(RUN_KEY)
          .save(self.path(table)))
-        return "Done"
 
     def merge(self, table: str, df: DataFrame, key: list[str], scratch: str) -> str:
         """Upsert ``df`` into ``table`` on ``key``: matching rows are updated,
