@@ -117,7 +117,7 @@ def test_same_archive_name_twice(spark):
     assert len(rows) == 2
 
 
-def test_zip_reference_listing(spark):
+def test_listing_matches_zipfile_walk(spark):
     """Member listing equals a plain zipfile walk."""
     def walk(data, prefix=""):
         out = []

@@ -23,7 +23,7 @@ CASES = [
 ]
 
 
-def reference_lines(data: bytes) -> list[str] | None:
+def expected_lines(data: bytes) -> list[str] | None:
     """Plain-Python statement of the line rules."""
     if data.startswith(b"\xef\xbb\xbf"):
         data = data[3:]
@@ -48,8 +48,8 @@ def reference_lines(data: bytes) -> list[str] | None:
 
 
 @pytest.mark.parametrize("data,expected", CASES)
-def test_reference_rules(data, expected):
-    assert reference_lines(data) == expected
+def test_expected_rules(data, expected):
+    assert expected_lines(data) == expected
 
 
 def test_split_matches_rules(spark):
@@ -95,7 +95,7 @@ def test_long_and_random_lines(spark):
     for r in explode_lines(df, keep=["path"]).collect():
         got.setdefault(r.path, []).append((r.row_index, r.log_text))
     for i, b in enumerate(blobs):
-        want = reference_lines(b)
+        want = expected_lines(b)
         have = [t for _, t in sorted(got.get(f"p{i}", []))]
         assert have == want
         assert [n for n, _ in sorted(got.get(f"p{i}", []))] == list(range(1, len(want) + 1))
