@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int, by: str | None = None) -> DataFrame:
-    """At most ``rows`` keys for each value of ``by`` (or in all), chosen by a
-    hash of the key, with all columns of their rows.
+    """About ``rows`` keys, and never more, for each value of ``by`` (or in
+    all), chosen by a hash of the key, with all columns of their rows.  ``by``
+    is a label with few values, such as a language.
 
-    Keys are chosen from the key columns alone; the wide columns are read only
-    for the chosen rows, which are few enough to broadcast.
+    A first cut by hash leaves little more than enough rows of each value, so
+    that the exact cut never sees a frequent value whole.  Keys are chosen from
+    the key columns alone; the wide columns are read only for the chosen rows,
+    which are few enough to broadcast.
     """
     group = F.lit(0) if by is None else F.col(by)
-    order = Window.partitionBy("stratum").orderBy(F.xxhash64("chosen"), "chosen")
-    chosen = df.select(F.col(key).alias("chosen"), group.alias("stratum")) \
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
+    keys = df.select(F.col(key).alias("chosen"), group.alias("stratum")).withColumn(
+        "draw", F.shiftrightunsigned(F.xxhash64("chosen"), 11) / float(1 << 53))
+    counts = keys.groupBy("stratum").agg(F.count("*").alias("there"))
+    near = keys.join(F.broadcast(counts), "stratum").where(F.col("draw") * F.col("there") < 1.2 * rows + 100)
+    order = Window.partitionBy("stratum").orderBy("draw", "chosen")
+    chosen = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
     return df.join(F.broadcast(chosen.select("chosen").distinct()),
                    F.col(key) == F.col("chosen"), "left_semi")
