@@ -1,13 +1,14 @@
 """Encoding text to the pieces of a SentencePiece vocabulary, and decoding it.
 
 The best segmentation is found by a streaming Viterbi search: it keeps a window
-no longer than twice the longest piece, and as soon as the best paths to all
+bounded by the longest piece, and as soon as the best paths to all
 open positions pass through one boundary, the pieces before it are final and
 leave the window.  So a text of any length is encoded in constant memory.
 
 In most vocabularies a space only opens a piece.  Then every path has a
-boundary before each run of spaces, and the units between such boundaries are
-encoded once and remembered.
+boundary before each run of spaces.  The units between such boundaries are
+encoded once and remembered; short ones are searched side by side, many to a
+step.
 
 Characters without a piece become byte pieces, so decoding gives every text
 back exactly.  A vocabulary trained by merging stores ranks rather than log
@@ -20,15 +21,25 @@ import math
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bundlescope.llm.text import slices
+
 _UNIT = re.compile(r" *[^ ]+| +")
-#: Remembered units in a task; the memory starts afresh when it is full.
-REMEMBERED = 200_000
+#: Units remembered in a task before the memory is renewed.
+REMEMBERED = 150_000
+#: Units searched side by side, and bytes of text encoded together.
+_TOGETHER = 20_000
+_TEXT_BYTES = 1 << 20
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+_SHIFT = np.uint64(43)
 
 
 class PieceVocabulary:
@@ -37,20 +48,45 @@ class PieceVocabulary:
     the 256 byte pieces."""
 
     def __init__(self, pieces: list[str | None], scores: list[float], bytes_at: list[int]):
-        self.pieces, self.bytes_at = pieces, bytes_at
+        self.bytes_at = bytes_at
         self.longest = max((len(p) for p in pieces if p), default=1)
-        # Every beginning of a piece, with its id and score if it is one itself.
-        self.table: dict[str, tuple[int, float] | None] = {}
-        for i, (piece, score) in enumerate(zip(pieces, scores)):
-            if piece:
-                for n in range(1, len(piece)):
-                    self.table.setdefault(piece[:n])
-                self.table[piece] = (i, score)
         self.byte_score = min(scores, default=0.0) - 10.0
-        self.spaces_open = not any(p and re.search(r"[^ ] ", p) for p in pieces)
         raw = {i: bytes([b]) for b, i in enumerate(bytes_at)}
         self.written = [raw.get(i, (p or "").encode("utf-8")) for i, p in enumerate(pieces)]
+        # One-byte characters without a piece, such as a line feed, are searched like pieces.
+        pieces, scores = list(pieces), list(scores)
+        for code in {*range(128)}.difference(ord(p) for p in pieces if p and len(p) == 1):
+            pieces[bytes_at[code]], scores[bytes_at[code]] = chr(code), self.byte_score
+        # A tree of characters: each node holds the next ones, and under "" the id
+        # and score of the piece that ends there.
+        self.tree: dict = {}
+        for i, (piece, score) in enumerate(zip(pieces, scores)):
+            if piece:
+                node = self.tree
+                for char in piece:
+                    node = node.setdefault(char, {})
+                node[""] = (i, score)
+        self.spaces_open = not any(p and re.search(r"[^ ] ", p) for p in pieces)
+        self.scores = np.array(scores, np.float32)
+        self.lengths = np.array([len(p or "") for p in pieces])
+        self.hashes = np.array([self._hash(p) if p else 0 for p in pieces], np.uint64)
+        self.slots = np.zeros((2, 1 << (64 - int(_SHIFT))), np.int32)
+        left = np.flatnonzero(self.hashes)
+        for table, factor in zip(self.slots, _FACTORS):
+            slot = ((self.hashes[left] * factor) >> _SHIFT).astype(np.int64)
+            table[slot] = left
+            left = left[table[slot] != left]
+        if len(left):
+            raise ValueError("too many pieces for the lookup table")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    @staticmethod
+    def _hash(piece: str) -> int:
+        value = 0
+        for char in piece:
+            value = (value * int(_BASE) + ord(char)) % (1 << 64)
+        return value
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PieceVocabulary:
@@ -73,82 +109,139 @@ class PieceVocabulary:
         ranks = min(stored, default=0) < -size / 2
         return cls(pieces, [-math.log(3 + min(-s, size)) if ranks else s for s in stored], bytes_at)
 
+    def _extend(self, text: str, start: int, stop: int, best: list, back: list) -> None:
+        """Extend the best paths to the positions from start to stop by every
+        piece that begins there."""
+        tree, size = self.tree, len(text)
+        for at in range(start, stop):
+            score, end, char = best[at], at + 1, text[at]
+            node = tree.get(char)
+            if node is None or "" not in node:
+                whole = score + self.byte_score * len(char.encode("utf-8"))
+                if whole > best[end]:
+                    best[end], back[end] = whole, (at, -1)
+            while node:
+                if "" in node:
+                    piece, own = node[""]
+                    if score + own > best[end]:
+                        best[end], back[end] = score + own, (at, piece)
+                if end == size:
+                    break
+                node = node.get(text[end])
+                end += 1
+
+    def _ids(self, text: str, back: list, end: int) -> list[int]:
+        """The pieces of the best path to a position."""
+        ids = []
+        while end:
+            start, piece = back[end]
+            if piece < 0:
+                ids += [self.bytes_at[b] for b in reversed(text[start].encode("utf-8"))]
+            else:
+                ids.append(piece)
+            end = start
+        ids.reverse()
+        return ids
+
     def stream(self, chunks: Iterable[str]) -> Iterator[int]:
         """The ids of a text that arrives in chunks, each given out as soon as
         no later character can change it."""
-        text, best, back = "", [0.0], [(0, ())]
-        done, source, more = 0, iter(chunks), True
-        while True:
-            while more and len(text) - done < self.longest:
-                chunk = next(source, None)
-                more = chunk is not None
-                text += chunk or ""
-            if done == len(text):
-                break
-            # Extend the best path to position ``done`` by every piece that starts there.
-            for end in range(done + 1, min(done + self.longest, len(text)) + 1):
-                entry = self.table.get(text[done:end], 0)
-                if entry == 0:
-                    break
-                if entry:
-                    self._reach(best, back, end, best[done] + entry[1], done, (entry[0],))
-            char = text[done]
-            if not self.table.get(char):
-                ids = tuple(self.bytes_at[b] for b in char.encode("utf-8"))
-                self._reach(best, back, done + 1, best[done] + self.byte_score * len(ids), done, ids)
-            done += 1
-            if done >= 2 * self.longest or (done == len(text) and not more):
-                cut = self._common(back, done)
-                if cut:
-                    yield from self._ids(back, cut)
-                    base = best[cut]
-                    text, done = text[cut:], done - cut
+        text, best, back, done = "", [0.0], [(0, 0)], 0
+        for chunk in chain(chunks, [None]):
+            text += chunk or ""
+            best += [-math.inf] * len(chunk or "")
+            back += [(0, 0)] * len(chunk or "")
+            # All pieces that begin before ``stop`` lie inside the text so far.
+            stop = len(text) if chunk is None else len(text) - self.longest + 1
+            while done < stop:
+                now = min(stop, done + self.longest)
+                self._extend(text, done, now, best, back)
+                done = now
+                live = set(range(done, min(len(text), done + self.longest) + 1))
+                while len(live) > 1:  # where the best paths to all open positions meet
+                    last = max(live)
+                    live.remove(last)
+                    live.add(back[last][0])
+                if cut := live.pop():
+                    yield from self._ids(text, back, cut)
+                    text, done, stop, base = text[cut:], done - cut, stop - cut, best[cut]
                     best = [b - base for b in best[cut:]]
-                    back = [(0, ())] + [(a - cut, ids) for a, ids in back[cut + 1:]]
-        yield from self._ids(back, done)
+                    back = [(0, 0)] + [(start - cut, piece) for start, piece in back[cut + 1:]]
 
-    @staticmethod
-    def _reach(best: list, back: list, end: int, score: float, start: int, ids: tuple) -> None:
-        while len(best) <= end:
-            best.append(-math.inf)
-            back.append((0, ()))
-        if score > best[end]:
-            best[end], back[end] = score, (start, ids)
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The piece with each hash, or 0, which is no piece's own id here."""
+        first, second = (table[((hashes * factor) >> _SHIFT).astype(np.int64)]
+                         for table, factor in zip(self.slots, _FACTORS))
+        found = np.where(self.hashes[first] == hashes, first, second)
+        return np.where(self.hashes[found] == hashes, found, 0)
 
-    @staticmethod
-    def _common(back: list, done: int) -> int:
-        """The last boundary that the best paths to all positions from ``done``
-        on share."""
-        live = set(range(done, len(back)))
-        while len(live) > 1:
-            last = max(live)
-            live.remove(last)
-            live.add(back[last][0])
-        return live.pop()
+    def _side_by_side(self, units: list[str]) -> list[bytes | None]:
+        """The ids of many short units, searched together: one step extends the
+        best paths of all of them.  None for those with a character that has no
+        piece."""
+        units = [*units]
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        order = np.argsort(-sizes, kind="stable")
+        sizes = sizes[order]
+        codes = np.frombuffer("".join(units[i] for i in order).encode("utf-32-le"), np.uint32)
+        starts, longest = np.cumsum(sizes) - sizes, int(sizes[0])
+        live = np.searchsorted(-sizes, -np.arange(longest + 1), "right")  # units of n or more
+        best = np.full((longest + 1, len(units)), -np.inf, np.float32)
+        back = np.zeros((longest + 1, len(units)), np.int32)
+        best[0] = 0
+        for at in range(longest):
+            hashes = np.zeros(live[at + 1], np.uint64)
+            for end in range(at + 1, min(at + self.longest, longest) + 1):
+                n = live[end]
+                hashes = hashes[:n] * _BASE + codes[starts[:n] + end - 1]
+                piece = self._find(hashes)
+                hit = np.flatnonzero(piece)
+                piece = piece[hit]
+                total = best[at, hit] + self.scores[piece]
+                better = total > best[end, hit]
+                best[end, hit[better]], back[end, hit[better]] = total[better], piece[better]
+        open_, ids = sizes.copy(), []
+        rows = np.arange(len(units))
+        whole = np.isfinite(best[sizes, rows])
+        open_[~whole] = 0
+        while open_.any():
+            piece = np.where(open_ > 0, back[open_, rows], 0)
+            ids.append(piece)
+            open_ -= self.lengths[piece]
+        table = np.stack(ids[::-1], 1) if ids else np.zeros((len(units), 0), np.int32)
+        ends = np.cumsum((table > 0).sum(1)) * 4
+        data = table[table > 0].astype(np.int32).tobytes()
+        found: list[bytes | None] = [None] * len(units)
+        for i, a, b, ok in zip(order.tolist(), [0, *ends.tolist()], ends.tolist(), whole.tolist()):
+            found[i] = data[a:b] if ok else None
+        return found
 
-    @staticmethod
-    def _ids(back: list, end: int) -> list[int]:
-        steps = []
-        while end:
-            end, ids = back[end]
-            steps.append(ids)
-        return [i for ids in reversed(steps) for i in ids]
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text; as in the SentencePiece format, a space is put
-        before it unless it is empty."""
-        if not text:
-            return np.zeros(0, np.int32)
-        units = _UNIT.findall(" " + text) if self.spaces_open else [" " + text]
-        known = self.known
-        for unit in set(units).difference(known):
-            if len(known) >= REMEMBERED:
-                known.clear()
-            known[unit] = array("i", self.stream((unit,))).tobytes()
-        try:
-            return np.frombuffer(b"".join(map(known.__getitem__, units)), np.int32)
-        except KeyError:  # the memory was full on the way
-            return np.fromiter(self.stream(units), np.int32)
+    def _remember(self, units: set[str]) -> None:
+        if len(self.known) >= REMEMBERED:  # units in use move over from the older half
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = []
+        for unit in units.difference(known):
+            if ids := older.get(unit):
+                known[unit] = ids
+            else:
+                new.append(unit)
+        short = [u for u in new if len(u) <= 2 * self.longest]
+        for at in range(0, len(short), _TOGETHER):
+            part = short[at:at + _TOGETHER]
+            known.update((u, ids) for u, ids in zip(part, self._side_by_side(part)) if ids)
+        for unit in new:
+            if unit not in known:
+                parts = (unit[i:i + 1024] for i in range(0, len(unit), 1024))
+                known[unit] = array("i", self.stream(parts)).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; as in the SentencePiece format, a space is put
+        before a text unless it is empty."""
+        cut = _UNIT.findall if self.spaces_open else lambda text: [text]
+        rows = [cut(" " + text) if text else [] for text in texts]
+        self._remember(set(chain.from_iterable(rows)))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, units)), np.int32) for units in rows]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.written.__getitem__, ids))[1:].decode("utf-8", "replace")
@@ -157,8 +250,13 @@ class PieceVocabulary:
 def encoder(vocabulary: PieceVocabulary):
     """A column function from text to its piece ids; null stays null."""
     def of(texts: pa.Array) -> pa.Array:
-        rows = [None if t is None else vocabulary.encode(t) for t in (x.as_py() for x in texts)]
-        return pa.array(rows, pa.list_(pa.int32()))
+        parts = []
+        for _, part in slices(texts, _TEXT_BYTES):
+            ids = vocabulary.encode(part.to_pylist())
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))))
+        found = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        return pc.if_else(pc.is_valid(texts), found, pa.scalar(None, found.type))
 
     return F.arrow_udf(of, "array<int>")
 
@@ -166,8 +264,10 @@ def encoder(vocabulary: PieceVocabulary):
 def decoder(vocabulary: PieceVocabulary):
     """A column function from piece ids back to text; null stays null."""
     def of(ids: pa.Array) -> pa.Array:
-        return pa.array([None if row is None else vocabulary.decode(row)
-                         for row in (x.as_py() for x in ids)], pa.string())
+        values = ids.flatten().to_numpy()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+        return pa.array([vocabulary.decode(values[a:b].tolist()) if valid else None for a, b, valid in
+                         zip([0, *ends], ends, ids.is_valid().to_pylist())], pa.string())
 
     return F.arrow_udf(of, "string")
 
