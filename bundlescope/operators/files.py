@@ -68,7 +68,7 @@ def line_count(text) -> F.Column:
     """Number of lines of a text without building the line array."""
     text = F.col(text) if isinstance(text, str) else text
     breaks = F.regexp_count(text, F.lit(r"\r\n|\r|\n"))
-    open_tail = (F.length(text) > 0) & ~text.rlike(r"[\r\n]$")
+    open_tail = (F.length(text) > 0) & ~text.rlike(r"[\r\n]\z")
     return breaks + F.when(open_tail, F.lit(1)).otherwise(F.lit(0))
 
 

@@ -81,6 +81,12 @@ def hashed_features(lines: DataFrame, key: str) -> DataFrame:
     return per_key.select(key, array_to_vector(dense).alias("features"))
 
 
+def with_features(rows: DataFrame, features: DataFrame, key: str) -> DataFrame:
+    """Every row with its features; rows without any word get zeros."""
+    none = array_to_vector(F.array_repeat(F.lit(0.0), FEATURE_DIM))
+    return rows.join(features, key, "left").withColumn("features", F.coalesce("features", none))
+
+
 def train_triage(features: DataFrame, labels: DataFrame) -> PipelineModel:
     """Multinomial logistic regression from archive features to verdicts."""
     data = features.join(labels, "path")

@@ -36,6 +36,10 @@ RESULT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RE
 _COMPILES = "try_reflect('java.util.regex.Pattern', 'compile', {})"
 
 
+#: Columns of extracted records: the result shape and where each was found.
+RECORD_COLUMNS = [*RESULT_SCHEMA.names, "run_key", "path", "row_index"]
+
+
 def conform(df: DataFrame, schema: T.StructType = RESULT_SCHEMA) -> DataFrame:
     """Fit ``df`` to ``schema``: present columns cast, missing ones null,
     others dropped, in the schema's order."""
@@ -82,6 +86,7 @@ def parsed_definitions(catalog: DataFrame) -> DataFrame:
         .when(F.col("pattern_schema").isNull(), F.lit("no_schema"))
         .when(~(F.col("_json") & F.col("_object") & F.col("_regex_ok") & F.col("_keys_ok")),
               F.lit("bad_json"))
+        .when(F.exists("keys", lambda k: k.isNull()), F.lit("bad_json"))
         .when(F.size("keys") > MAX_KEYS, F.lit("too_many_keys"))
         .when(~(compiles & time_compiles), F.lit("bad_regex"))
         .when(F.size("keys") != F.col("regex_groups"), F.lit("key_group_mismatch"))
@@ -117,7 +122,7 @@ def extract_records(files: DataFrame, catalog: DataFrame) -> DataFrame:
     lines = F.when(is_decodable("content"), split_lines(decoded_text("content")))
     hits = F.expr(
         "filter(transform(_lines, (l, i) -> named_struct('row_index', cast(i + 1 as bigint), "
-        "'log_text', l)), s -> regexp_like(s.log_text, regex))")
+        "'log_text', l)), s -> regexp_instr(s.log_text, regex) > 0)")
     exploded = matched.withColumn("_lines", lines).select(
         "*", F.posexplode(hits).alias("_pos", "_hit")).drop("_lines", "content")
     values = [F.when(F.size("keys") >= i,
@@ -125,7 +130,7 @@ def extract_records(files: DataFrame, catalog: DataFrame) -> DataFrame:
               for i in range(1, MAX_KEYS + 1)]
     key_cols = [F.try_element_at(F.col("keys"), F.lit(i)) for i in range(1, MAX_KEYS + 1)]
     date_time = F.when(
-        (F.col("time_groups") >= 1) & F.expr("regexp_like(_hit.log_text, time_regex)"),
+        (F.col("time_groups") >= 1) & F.expr("regexp_instr(_hit.log_text, time_regex) > 0"),
         F.nullif(F.expr("regexp_extract(_hit.log_text, time_regex, 1)"), F.lit("")))
     row_index = F.col("_hit.row_index")
     unique_key = F.md5(F.concat_ws("###", F.col("path"), F.col("pattern_name"),

@@ -96,7 +96,7 @@ def pattern_extract(spark: SparkSession, tables_dir: str, store: st.Store | None
     store = store or st.default_store(spark)
     staged = stage(spark, tables_dir)
     write_records(spark, tables_dir, store, staged)
-    return store.read_runs(st.PATTERN_TABLE, staged.run_table)
+    return store.read_runs(st.PATTERN_TABLE, staged.run_table).select(*po.RECORD_COLUMNS)
 
 
 def write_rules(spark: SparkSession, tables_dir: str, store: st.Store, staged: Staged) -> None:

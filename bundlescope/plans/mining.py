@@ -98,7 +98,7 @@ def bundle_triage_model(spark: SparkSession, tables_dir: str,
     train = labels.where(~held_out())
     model = mn.train_triage(features, train)
     model.write().overwrite().save(f"{store.root}/models/bundle_triage")
-    predictions = mn.predict_triage(model, features.join(readable, "path", "left_semi"))
+    predictions = mn.predict_triage(model, mn.with_features(readable, features, "path"))
     test = predictions.join(labels.where(held_out()), "path")
     accuracy = test.agg(F.avg((F.col("predicted_verdict") == F.col("verdict")).cast("double"))
                         .alias("accuracy"), F.count("*").alias("labels"))

@@ -17,14 +17,16 @@ Rules:
   error, nesting deeper than three levels, or a member name that starts with
   ``/`` or has a ``..`` segment) yields its summary row with an ``error`` and
   no member rows;
-* the summary row also lists safety ``issues`` found at any depth:
-  ``unreadable``, ``unsafe_name`` and ``high_ratio`` (a member larger than
+* the summary row also lists safety ``issues`` found at any depth, also below
+  the third level and after a damaged member: ``unreadable`` (a directory
+  cannot be read), ``unsafe_name`` and ``high_ratio`` (a member larger than
   1 MiB that is more than 100 times its compressed size).
 """
 
 from __future__ import annotations
 
 import functools
+import hashlib
 import io
 import time
 import zipfile
@@ -65,10 +67,6 @@ ENTRY_SCHEMA = T.StructType([
 ])
 
 
-class _Unreadable(Exception):
-    pass
-
-
 class _ArchiveScan:
     """What one walk over an archive and its nested archives found."""
 
@@ -79,13 +77,19 @@ class _ArchiveScan:
         self.issues: set[str] = set()
         self.error: str | None = None
         self.too_deep = False
+        self.opened: set[bytes] = set()
+
+    def fail(self, what: str, exc: Exception) -> None:
+        self.error = self.error or f"unreadable {what}: {type(exc).__name__}: {exc}"
 
     def walk(self, data: bytes, prefix: str, level: int, keep_content: bool) -> None:
         try:
             archive = zipfile.ZipFile(io.BytesIO(data))
             infos = archive.infolist()
         except Exception as exc:
-            raise _Unreadable(f"unreadable archive {prefix or '/'}: {type(exc).__name__}: {exc}")
+            self.issues.add(ISSUE_UNREADABLE)
+            self.fail(f"archive {prefix or '/'}", exc)
+            return
         self.max_depth = max(self.max_depth, level)
         for info in infos:
             name = info.filename
@@ -100,15 +104,20 @@ class _ArchiveScan:
             try:
                 body = archive.read(info)
             except Exception as exc:
-                raise _Unreadable(f"unreadable member {prefix}{name}: {type(exc).__name__}: {exc}")
+                self.fail(f"member {prefix}{name}", exc)
+                continue
             read_ms = int((time.perf_counter() - started) * 1000)
             full_name = prefix + name
             if name.lower().endswith(".zip"):
                 self.nested += 1
-                if level >= MAX_ARCHIVE_LEVELS:
+                below = level >= MAX_ARCHIVE_LEVELS
+                if below:  # looked at for its issues only, each content once: it may hold itself
                     self.too_deep = True
-                    continue
-                self.walk(body, full_name + "/", level + 1, keep_content)
+                    digest = hashlib.sha256(body).digest()
+                    if digest in self.opened:
+                        continue
+                    self.opened.add(digest)
+                self.walk(body, full_name + "/", level + 1, keep_content and not below)
             else:
                 self.files.append((full_name, level, info.file_size, info.compress_size,
                                    read_ms, body if keep_content else None))
@@ -116,13 +125,11 @@ class _ArchiveScan:
 
 def _scan_archive(path: str, data: bytes | None, keep_content: bool) -> pd.DataFrame:
     scan = _ArchiveScan()
-    try:
-        if not data:
-            raise _Unreadable("unreadable archive: empty file")
+    if data:
         scan.walk(bytes(data), "", 1, keep_content)
-    except _Unreadable as exc:
+    else:
         scan.issues.add(ISSUE_UNREADABLE)
-        scan.error = str(exc)
+        scan.error = "unreadable archive: empty file"
     if scan.error is None and ISSUE_UNSAFE_NAME in scan.issues:
         scan.error = "unsafe member name (absolute or with a .. segment)"
     if scan.error is None and scan.too_deep:
@@ -172,9 +179,5 @@ def unpack(archives: DataFrame, keep_content: bool = True) -> DataFrame:
     return archives.select("path", "content").mapInPandas(fn, ENTRY_SCHEMA)
 
 
-def archive_rows(entries: DataFrame) -> DataFrame:
-    return entries.where(F.col("kind") == KIND_ARCHIVE)
-
-
 def member_rows(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("kind") == KIND_FILE)

@@ -1,21 +1,20 @@
 """A store of named result tables under one root folder.
 
 Tables are Parquet by default (any Spark file format and options pass
-through).  Result tables are partitioned by ``run_key`` and written with
-dynamic partition overwrite, so publishing a run replaces exactly that run's
-rows, and rerunning a job after a stop leaves no duplicates.
+through).  Result tables are partitioned by ``run_key`` and by the origin of the
+rows (archives or loose files), and written with dynamic partition overwrite.
+So publishing a run replaces exactly what the same kind of job stored for it,
+and rerunning a job after a stop leaves no duplicates.
 
 A run whose new result is empty must be cleared too, but dynamic overwrite
-only replaces partitions that receive rows.  Such a run is therefore written
-as one marker row (``_cleared`` true, every other value null); :meth:`Store.read`
-drops markers, so readers see an empty run.  Nothing outside Spark's own
+only replaces partitions that receive rows.  Every run of a write therefore
+gets one marker row (``_cleared`` true, every other value null);
+:meth:`Store.read` drops markers, so readers see an empty run.  Nothing outside Spark's own
 overwrite ever removes files.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from bundlescope.session import checkpoint_root
 
 RUN_KEY = "run_key"
 CLEARED = "_cleared"
-WRITE_ID = "_write_id"
+ORIGIN = "_origin"
 
 RAW_TABLE = "log_file_raw_database"
 STATUS_TABLE = "log_file_status_database"
@@ -72,7 +71,7 @@ class Store:
         df = reader.schema(schema).load(self.path(table))
         if CLEARED in df.columns:
             df = df.where(~F.col(CLEARED)).drop(CLEARED)
-        return df.drop(WRITE_ID)
+        return df.drop(ORIGIN)
 
     def read_runs(self, table: str, runs: DataFrame, schema: T.StructType | None = None) -> DataFrame:
         """Rows of the given runs only (a semi join on the partition column,
@@ -98,43 +97,20 @@ class Store:
         self._writer(df, "append").save(self.path(table))
         return "Done"
 
-    def replace_runs(self, table: str, df: DataFrame, runs: DataFrame | None = None) -> str:
-        """Replace the rows of every run in ``df`` (and clear every run in
-        ``runs`` that has no rows in ``df``), leaving other runs untouched.
-
-        ``df`` is evaluated once: its rows are written first, tagged with an
-        id of this write; the runs of ``runs`` that received no rows under
-        that id are then written as markers.
-        """
-        write_id = uuid.uuid4().hex
-        self._replace(table, df.withColumn(CLEARED, F.lit(False))
-                      .withColumn(WRITE_ID, F.lit(write_id)))
-        if runs is None:
-            return "Done"
-        wanted = runs.select(RUN_KEY).distinct()
-        try:
-            stored = self.spark.read.format(self.fmt).options(**self.options) \
-                .schema(T.StructType([T.StructField(WRITE_ID, T.StringType()),
-                                      T.StructField(RUN_KEY, T.StringType())])) \
-                .load(self.path(table))
-            present = stored.where(F.col(WRITE_ID) == F.lit(write_id)).select(RUN_KEY).distinct()
-            empty = wanted.join(present, RUN_KEY, "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            empty = wanted
-        markers = empty.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != RUN_KEY else F.col(RUN_KEY)
-              for f in df.schema.fields],
-            F.lit(True).alias(CLEARED), F.lit(write_id).alias(WRITE_ID))
-        self._replace(table, markers)
-        return "Done"
-
-    def _replace(self, table: str, rows: DataFrame) -> None:
-        (self._writer(rows, "overwrite")
+    def replace_runs(self, table: str, df: DataFrame, runs: DataFrame | None = None,
+                     origin: str = "archive") -> str:
+        """Replace what ``origin`` has stored for every run in ``df`` and in
+        ``runs``; other runs, and rows of the same runs from another origin,
+        stay untouched.  One write does it all."""
+        rows = df.withColumn(CLEARED, F.lit(False))
+        if runs is not None:
+            rows = rows.unionByName(runs.select(RUN_KEY).distinct().withColumn(CLEARED, F.lit(True)),
+                                    allowMissingColumns=True)
+        (self._writer(rows.withColumn(ORIGIN, F.lit(origin)), "overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(RUN_KEY)
+         .partitionBy(RUN_KEY, ORIGIN)
          .save(self.path(table)))
+        return "Done"
 
     def merge(self, table: str, df: DataFrame, key: list[str], scratch: str) -> str:
         """Upsert ``df`` into ``table`` on ``key``: matching rows are updated,

@@ -18,7 +18,7 @@ from bundlescope.operators import lines as lo
 from bundlescope.operators import matching as mo
 from bundlescope.operators import patterns as po
 from bundlescope.operators import rules as rlo
-from bundlescope.operators.runs import IDENTITY, has_identity
+from bundlescope.operators.runs import has_identity
 from bundlescope.sources.archives import KIND_ARCHIVE, unpack
 
 LATENESS = "14 days"
@@ -83,9 +83,9 @@ def rates(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def run_archive_stream(requests: DataFrame, archives: DataFrame) -> DataFrame:
-    """Requests (one per run) joined to archives landing up to ``LATENESS`` apart."""
+    """Each run with each archive that landed within ``LATENESS`` of any of the
+    run's requests, once."""
     reqs = with_event_time(requests.where(has_identity()), "received_at") \
-        .dropDuplicatesWithinWatermark(IDENTITY) \
         .select(run_key("username", "upload_time", "product", bundle_name("bundle_file"))
                 .alias("run_key"), "username", "upload_time", "product",
                 bundle_name("bundle_file").alias("log_bundle"), "bundle_file",
@@ -97,11 +97,14 @@ def run_archive_stream(requests: DataFrame, archives: DataFrame) -> DataFrame:
     cond = ((reqs["bundle_file"] == arcs["archive_name"])
             & (arcs["landed_at"] >= reqs["received_at"] - window)
             & (arcs["landed_at"] <= reqs["received_at"] + window))
-    return reqs.join(arcs, cond, "inner")
+    # Resubmitted runs meet an archive once for each request.  Only the landing
+    # time stays an event time, as the memory of pairs seen goes by it.
+    return reqs.join(arcs, cond, "inner").drop("received_at") \
+        .dropDuplicatesWithinWatermark(["run_key", "archive_path"])
 
 
 def _entries_of(batch: DataFrame, keep_content: bool = True) -> DataFrame:
-    pairs = batch.drop("content", "archive_name", "received_at", "landed_at")
+    pairs = batch.drop("content", "archive_name", "landed_at")
     archives = batch.select(F.col("archive_path").alias("path"), "content") \
         .dropDuplicates(["path"])
     return fo.tag_entries(unpack(archives, keep_content=keep_content), F.broadcast(pairs))
