@@ -60,7 +60,7 @@ def rake(tokens: np.ndarray, margins: list[np.ndarray], targets: list[np.ndarray
         before = wanted
         for values, target in zip(margins, targets):
             sums = np.bincount(values, wanted, len(target))
-            factor = np.divide(target * total, sums, out=np.ones_like(sums), where=sums > 0)
+            factor = np.divide(target * total, sums, out=np.ones(len(sums)), where=sums > 0)
             wanted = np.minimum(wanted * factor[values], tokens)
         if np.abs(wanted - before).max(initial=0) <= 1e-9 * max(total, 1):
             break
