@@ -19,8 +19,12 @@ def bounded_sample(df: DataFrame, key: str, rows: int, by: str | None = None) ->
     group = F.lit(0) if by is None else F.col(by)
     keys = df.select(F.col(key).alias("chosen"), group.alias("stratum")).withColumn(
         "draw", F.shiftrightunsigned(F.xxhash64("chosen"), 11) / float(1 << 53))
-    counts = keys.groupBy("stratum").agg(F.count("*").alias("there"))
-    near = keys.join(F.broadcast(counts), "stratum").where(F.col("draw") * F.col("there") < 1.2 * rows + 100)
+    if by is None:
+        keys = keys.withColumn("there", F.lit(keys.count()))
+    else:
+        counts = keys.groupBy("stratum").agg(F.count("*").alias("there"))
+        keys = keys.join(F.broadcast(counts), "stratum")
+    near = keys.where(F.col("draw") * F.col("there") < 1.2 * rows + 100)
     order = Window.partitionBy("stratum").orderBy("draw", "chosen")
     chosen = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
     return df.join(F.broadcast(chosen.select("chosen").distinct()),
