@@ -26,7 +26,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_first_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the
-    smallest doc_id."""
+    smallest doc_id.  Rows that repeat a doc_id count as one document; rows
+    without one cannot be chosen and go."""
     groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
     first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi")
