@@ -1,8 +1,8 @@
-"""Files of runs: archives unpacked once, then tagged with the runs they serve.
+"""Files of runs: archives unpacked once, whatever number of runs they serve.
 
-An archive is unpacked once however many runs refer to it; its rows are then
-joined to the (small) run-to-archive table, broadcast when its size allows.
-Only archives that some run refers to are unpacked.
+The runs that name an archive are attached to its row before it is unpacked,
+so nothing that was unpacked ever crosses a shuffle.  Only archives that some
+run refers to are unpacked.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bundlescope.functions.columns import archive_name, file_name, folder_name
 from bundlescope.functions.text import decoded_text, is_decodable
 from bundlescope.operators.joins import MAX_BROADCAST_ROWS, small_side, spread
-from bundlescope.operators.runs import run_archives, runs
+from bundlescope.operators.runs import RUN_COLUMNS, runs
 from bundlescope.sources.archives import KIND_ARCHIVE, KIND_FILE, unpack
 
 DONE = "Done"
@@ -22,27 +22,32 @@ DECODE_ERROR = "MalformedInputException: content is not valid UTF-8"
 
 def run_entries(requests: DataFrame, archives: DataFrame, keep_content: bool = True,
                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Unpacked archive rows (summary and member rows) joined to their runs.
+    """Unpacked archive rows (summary and member rows) of every run.
 
-    Columns: the run columns, ``archive_path``, the unpacking columns of
+    Columns: the run columns, the unpacking columns of
     :mod:`bundlescope.sources.archives` and ``path`` =
     ``run_key/<member>`` for member rows and ``run_key/<archive name>`` for
     summary rows.
     """
-    pairs = run_archives(runs(requests), archives)
-    pairs = small_side(pairs, max_broadcast_rows)
-    wanted = pairs.select(F.col("archive_path").alias("path"))
-    targets = spread(archives.join(wanted.distinct(), "path", "left_semi"), "path",
-                     source=archives)
-    return tag_entries(unpack(targets, keep_content=keep_content), pairs)
+    named = small_side(runs_by(runs(requests), "bundle_file"), max_broadcast_rows)
+    targets = archives.join(named, archive_name("path") == F.col("bundle_file"))
+    return unpack_runs(spread(targets, "path", source=archives), keep_content)
 
 
-def tag_entries(entries: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Join unpacked rows to (run, archive_path) pairs and build their paths."""
-    joined = entries.join(pairs, "archive_path", "inner")
+def runs_by(run_table: DataFrame, key: str) -> DataFrame:
+    """``key`` and the array of its runs.  An archive's name holds its uploader
+    and upload time, so few runs share one."""
+    return run_table.groupBy(key).agg(F.collect_list(F.struct(*RUN_COLUMNS)).alias("runs"))
+
+
+def unpack_runs(archives: DataFrame, keep_content: bool = True) -> DataFrame:
+    """Unpack archives that carry their ``runs``; one row per entry and run."""
+    entries = unpack(archives, keep_content=keep_content, keep=["runs"])
+    tagged = entries.withColumn("_run", F.explode("runs")).select(
+        "_run.*", *[c for c in entries.columns if c != "runs"])
     inner = F.when(F.col("kind") == KIND_FILE, F.col("member")) \
         .otherwise(archive_name("archive_path"))
-    return joined.withColumn("path", F.concat(F.col("run_key"), F.lit("/"), inner))
+    return tagged.withColumn("path", F.concat(F.col("run_key"), F.lit("/"), inner))
 
 
 def extract_rows(entries: DataFrame) -> DataFrame:

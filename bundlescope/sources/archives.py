@@ -1,11 +1,15 @@
 """Unpacking zip archives on executors.
 
 Spark has no zip reader (a zip cannot be split, and its directory sits at the
-end), so this is the one place where Python runs per row: ``mapInPandas``
-receives Arrow batches of ``(path, content)`` rows and yields, for each
-archive, one ``archive`` summary row and, when the archive is readable whole,
-one ``file`` row per member.  Everything downstream (line splitting, joins,
-aggregation) is built-in Spark work on the rows produced here.
+end), so this is the one place where Python runs per row: ``mapInArrow``
+receives batches of ``(path, content)`` rows and yields, for each archive, one
+``archive`` summary row and, when the archive is readable whole, one ``file``
+row per member.  Everything downstream (line splitting, joins, aggregation) is
+built-in Spark work on the rows produced here.
+
+An archive is checked first, reading its members in chunks; only then are its
+members sent on, in batches of about ``BATCH_BYTES``.  So memory is bounded by
+the archive and its largest member, not by what the archive expands to.
 
 Rules:
 
@@ -32,7 +36,7 @@ import time
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +49,10 @@ ISSUE_UNREADABLE = "unreadable"
 ISSUE_UNSAFE_NAME = "unsafe_name"
 ISSUE_HIGH_RATIO = "high_ratio"
 
+#: Member bytes held at once: sent to Spark together, or kept from the check.
+BATCH_BYTES = 32 << 20
+_CHUNK = 1 << 20
+
 KIND_ARCHIVE = "archive"
 KIND_FILE = "file"
 
@@ -70,8 +78,10 @@ ENTRY_SCHEMA = T.StructType([
 class _ArchiveScan:
     """What one walk over an archive and its nested archives found."""
 
-    def __init__(self) -> None:
+    def __init__(self, keep_content: bool) -> None:
         self.files: list[tuple] = []
+        self.bodies: list[bytes] | None = [] if keep_content else None
+        self.held = 0
         self.nested = 0
         self.max_depth = 1
         self.issues: set[str] = set()
@@ -82,7 +92,22 @@ class _ArchiveScan:
     def fail(self, what: str, exc: Exception) -> None:
         self.error = self.error or f"unreadable {what}: {type(exc).__name__}: {exc}"
 
-    def walk(self, data: bytes, prefix: str, level: int, keep_content: bool) -> None:
+    def check(self, archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> None:
+        """Read a member to its end, keeping it only while little is held."""
+        chunks = []
+        with archive.open(info) as member:
+            while chunk := member.read(_CHUNK):
+                self.held += len(chunk)
+                if self.held > BATCH_BYTES:
+                    self.bodies = None
+                if self.bodies is None:
+                    chunks.clear()
+                else:
+                    chunks.append(chunk)
+        if self.bodies is not None:
+            self.bodies.append(b"".join(chunks))
+
+    def walk(self, data: bytes, prefix: str, level: int) -> None:
         try:
             archive = zipfile.ZipFile(io.BytesIO(data))
             infos = archive.infolist()
@@ -100,33 +125,50 @@ class _ArchiveScan:
                 self.issues.add(ISSUE_HIGH_RATIO)
             if name.endswith("/"):
                 continue
+            nested = name.lower().endswith(".zip")
             started = time.perf_counter()
             try:
-                body = archive.read(info)
+                if nested:
+                    body = archive.read(info)
+                else:
+                    self.check(archive, info)
             except Exception as exc:
                 self.fail(f"member {prefix}{name}", exc)
                 continue
             read_ms = int((time.perf_counter() - started) * 1000)
-            full_name = prefix + name
-            if name.lower().endswith(".zip"):
+            if nested:
                 self.nested += 1
-                below = level >= MAX_ARCHIVE_LEVELS
-                if below:  # looked at for its issues only, each content once: it may hold itself
+                if level >= MAX_ARCHIVE_LEVELS:
+                    # looked at for its issues only, each content once: it may hold itself
                     self.too_deep = True
                     digest = hashlib.sha256(body).digest()
                     if digest in self.opened:
                         continue
                     self.opened.add(digest)
-                self.walk(body, full_name + "/", level + 1, keep_content and not below)
+                self.walk(body, prefix + name + "/", level + 1)
             else:
-                self.files.append((full_name, level, info.file_size, info.compress_size,
-                                   read_ms, body if keep_content else None))
-
-
-def _scan_archive(path: str, data: bytes | None, keep_content: bool) -> pd.DataFrame:
-    scan = _ArchiveScan()
+                self.files.append((prefix + name, level, info.file_size, info.compress_size,
+                                   read_ms))
+
+
+def _member_bodies(data: bytes) -> Iterator[bytes]:
+    """The members of a readable archive one by one, in the order of the check."""
+    archive = zipfile.ZipFile(io.BytesIO(data))
+    for info in archive.infolist():
+        if info.filename.endswith("/"):
+            continue
+        body = archive.read(info)
+        if info.filename.lower().endswith(".zip"):
+            yield from _member_bodies(body)
+        else:
+            yield body
+
+
+def _entry_rows(path: str, data: bytes | None, keep_content: bool) -> Iterator[dict]:
+    """The summary row of an archive, then its member rows if it is readable."""
+    scan = _ArchiveScan(keep_content)
     if data:
-        scan.walk(bytes(data), "", 1, keep_content)
+        scan.walk(data, "", 1)
     else:
         scan.issues.add(ISSUE_UNREADABLE)
         scan.error = "unreadable archive: empty file"
@@ -135,48 +177,68 @@ def _scan_archive(path: str, data: bytes | None, keep_content: bool) -> pd.DataF
     if scan.error is None and scan.too_deep:
         scan.error = f"archives nested deeper than {MAX_ARCHIVE_LEVELS} levels"
     readable = scan.error is None
-    summary = {
-        "archive_path": path, "kind": KIND_ARCHIVE, "member": None, "depth": None,
-        "size": None, "compressed_size": None,
-        "read_ms": sum(f[4] for f in scan.files), "content": None,
-        "error": scan.error, "readable": readable,
-        "members": len(scan.files) if readable else None,
-        "nested_archives": scan.nested if readable else None,
-        "max_depth": scan.max_depth if readable else None,
-        "expanded_bytes": sum(f[2] for f in scan.files) if readable else None,
-        "issues": sorted(scan.issues),
-    }
-    rows = [summary]
-    if readable:
-        rows.extend({
-            "archive_path": path, "kind": KIND_FILE, "member": name, "depth": depth,
-            "size": size, "compressed_size": csize, "read_ms": ms, "content": body,
-            "error": None, "readable": True, "members": None, "nested_archives": None,
-            "max_depth": None, "expanded_bytes": None, "issues": None,
-        } for name, depth, size, csize, ms, body in scan.files)
-    return pd.DataFrame(rows, columns=ENTRY_SCHEMA.fieldNames())
-
-
-def _unpack_batches(batches: Iterator[pd.DataFrame], keep_content: bool) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, data in zip(batch["path"], batch["content"]):
-            frame = _scan_archive(path, data, keep_content)
-            yield frame.astype({"depth": "Int32", "size": "Int64", "compressed_size": "Int64",
-                                "read_ms": "Int64", "members": "Int64",
-                                "nested_archives": "Int64", "max_depth": "Int64",
-                                "expanded_bytes": "Int64"})
+    summary = {"archive_path": path, "kind": KIND_ARCHIVE, "error": scan.error,
+               "read_ms": sum(f[4] for f in scan.files), "readable": readable,
+               "issues": sorted(scan.issues)}
+    if not readable:
+        yield summary
+        return
+    yield {**summary, "members": len(scan.files), "nested_archives": scan.nested,
+           "max_depth": scan.max_depth, "expanded_bytes": sum(f[2] for f in scan.files)}
+    if not keep_content:
+        bodies = (None for _ in scan.files)
+    else:
+        bodies = scan.bodies if scan.bodies is not None else _member_bodies(data)
+    for (name, depth, size, packed, read_ms), body in zip(scan.files, bodies):
+        yield {"archive_path": path, "kind": KIND_FILE, "member": name, "depth": depth,
+               "size": size, "compressed_size": packed, "read_ms": read_ms, "content": body,
+               "readable": True}
 
 
-def unpack(archives: DataFrame, keep_content: bool = True) -> DataFrame:
+_ARROW_TYPES = {T.StringType(): pa.string(), T.IntegerType(): pa.int32(), T.LongType(): pa.int64(),
+                T.BinaryType(): pa.binary(), T.BooleanType(): pa.bool_(),
+                T.ArrayType(T.StringType()): pa.list_(pa.string())}
+
+
+def _record_batch(rows: list[dict], archive: pa.RecordBatch, keep: list[str]) -> pa.RecordBatch:
+    """Entry rows of one archive with the columns kept from its own row."""
+    columns = [pa.array([r.get(f.name) for r in rows], _ARROW_TYPES[f.dataType])
+               for f in ENTRY_SCHEMA.fields]
+    same = pa.array([0] * len(rows), pa.int64())
+    columns += [archive.column(name).take(same) for name in keep]
+    return pa.RecordBatch.from_arrays(columns, names=[*ENTRY_SCHEMA.names, *keep])
+
+
+def _unpack_batches(batches: Iterator[pa.RecordBatch], keep_content: bool,
+                    keep: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            archive = batch.slice(i, 1)
+            rows, held = [], 0
+            for row in _entry_rows(archive.column("path")[0].as_py(),
+                                   archive.column("content")[0].as_py(), keep_content):
+                rows.append(row)
+                held += len(row.get("content") or b"")
+                if held >= BATCH_BYTES or len(rows) >= 1000:
+                    yield _record_batch(rows, archive, keep)
+                    rows, held = [], 0
+            if rows:
+                yield _record_batch(rows, archive, keep)
+
+
+def unpack(archives: DataFrame, keep_content: bool = True, keep: list[str] | None = None) -> DataFrame:
     """Unpack ``archives`` (``path``, ``content``) into summary and member rows.
 
-    One archive is handled by one task (a zip cannot be split); archives are
-    spread over tasks by the scan's own partitioning.  With
-    ``keep_content=False`` every member is still read and checked, but its
-    bytes are not carried further, for jobs that only need the listing.
+    Every row also carries the ``keep`` columns of its archive.  One archive is
+    handled by one task (a zip cannot be split); archives are spread over tasks
+    by the scan's own partitioning.  With ``keep_content=False`` every member is
+    still read and checked, but its bytes are not carried further, for jobs that
+    only need the listing.
     """
-    fn = functools.partial(_unpack_batches, keep_content=keep_content)
-    return archives.select("path", "content").mapInPandas(fn, ENTRY_SCHEMA)
+    keep = list(keep or [])
+    fn = functools.partial(_unpack_batches, keep_content=keep_content, keep=keep)
+    schema = T.StructType(ENTRY_SCHEMA.fields + [archives.schema[c] for c in keep])
+    return archives.select("path", "content", *keep).mapInArrow(fn, schema)
 
 
 def member_rows(entries: DataFrame) -> DataFrame:
