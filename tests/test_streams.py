@@ -1,4 +1,4 @@
-"""Streaming ingest of a resubmitted upload whose archive lands late."""
+"""Streams over made-up uploads: resubmitted ones, late archives, runs without any."""
 
 from __future__ import annotations
 
@@ -23,5 +23,37 @@ def test_archive_near_any_request_is_ingested_once(spark, tmp_path):
     streams = [spark.readStream.schema(df.schema).parquet(str(tmp_path / name))
                for name, df in (("requests", requests), ("archives", archives))]
     raw, status, bad, state = (str(tmp_path / n) for n in ("raw", "status", "bad", "state"))
-    sj.ingest(*streams, raw, status, bad, state).awaitTermination()
+    sj.ingest(*streams, lambda: spark.read.parquet(str(tmp_path / "archives")), raw, status, bad, state).awaitTermination()
     assert sorted(r.log_text for r in sj.read_sink(spark, raw).collect()) == ["1", "2"]
+
+
+def test_alerts_count_all_archives_and_runs_without_any(spark, tmp_path):
+    from pyspark.sql import functions as F
+    # Two archives of one name land five days apart, each in a batch of its own.
+    requests = requests_df(spark, [(1, *RUN), (2, "v", *RUN[1:3], "b###2.zip")])
+    archives = archives_df(spark, {"/in/1/a###1.zip": make_zip({"x.log": b"bad 1\nbad 2\n"}),
+                                   "/in/2/a###1.zip": make_zip({"y.log": b"bad 3\n"})}) \
+        .withColumn("modification_time", F.when(F.col("path").contains("/2/"),
+                    F.lit("2026-03-06")).otherwise("2026-03-01").cast("timestamp_ntz"))
+    catalog = spark.createDataFrame(
+        [("bad", "p", "Global", "", ".log", "true", '{"regex": "bad (.)", "keys": ["n"]}', "1")],
+        "pattern_name string, product string, pattern_level string, folder string, "
+        "file_name string, enabled string, pattern_schema string, rel_version string")
+    rules = spark.createDataFrame(
+        [("always", "p", "none", 0, "low"), ("some", "p", "bad", 1, "high"),
+         ("many", "p", "bad", 3, "critical"), ("more", "p", "bad", 4, "critical")],
+        "rule_name string, product string, pattern_name string, min_hits bigint, severity string")
+    requests.write.parquet(str(tmp_path / "requests"))
+    for day in ("1", "2"):
+        archives.where(F.col("path").contains(f"/{day}/")).coalesce(1) \
+            .write.mode("append").parquet(str(tmp_path / "archives"))
+    streams = [spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1)
+               .parquet(str(tmp_path / name))
+               for name, df in (("requests", requests), ("archives", archives))]
+    sink = str(tmp_path / "sink")
+    sj.alerts(*streams, lambda: spark.read.parquet(str(tmp_path / "archives")), catalog, rules,
+              sink, str(tmp_path / "state")).awaitTermination()
+    run, other = "u###01-02-2026@03-04-05.006###p###a", "v###01-02-2026@03-04-05.006###p###b"
+    assert sorted(map(tuple, sj.read_alerts(spark, sink).collect())) == [
+        (run, "always", "low", 0), (run, "many", "critical", 3), (run, "some", "high", 3),
+        (other, "always", "low", 0)]
