@@ -14,10 +14,10 @@ SEPARATOR = "###"
 
 #: Text form of an upload time: day first, to the millisecond.
 UPLOAD_TIME_FORMAT = "dd-MM-yyyy@HH-mm-ss.SSS"
-_UPLOAD_TIME_RE = r"^(\d{2})-(\d{2})-(\d{4})@(\d{2})-(\d{2})-(\d{2})\.(\d{3})\z"
+_UPLOAD_TIME_RE = r"^(\d{2})-(\d{2})-(\d{4})@(\d{2})-(\d{2})-([0-5]\d)\.(\d{3})\z"
 
 #: A standard leading event time: ``yyyy-MM-dd HH:mm:ss.SSS`` (23 characters).
-_EVENT_TIME_RE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\.(\d{3})\z"
+_EVENT_TIME_RE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\.(\d{3})\z"
 
 
 def _col(c) -> Column:

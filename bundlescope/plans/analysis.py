@@ -42,10 +42,6 @@ def pattern_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogs.pattern_fields(catalogs.read_pattern_catalog(spark, tables_dir))
 
 
-def catalog_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return po.catalog_problems(catalogs.read_pattern_catalog(spark, tables_dir))
-
-
 def rule_catalog_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rlo.validate(catalogs.read_rule_catalog(spark, tables_dir),
                         catalogs.read_pattern_catalog(spark, tables_dir))
@@ -57,14 +53,6 @@ def file_pattern_match(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(*mo.MATCH_COLUMNS)
 
 
-def bundle_analysis_result(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """run_key, path, pattern_name, total_rows for every file/pattern match."""
-    files = fo.with_decoding(member_files(spark, tables_dir))
-    matches = mo.match_files(files, catalogs.read_pattern_catalog(spark, tables_dir),
-                             extra=["total_rows"])
-    return matches.select("run_key", "path", "pattern_name", "total_rows")
-
-
 def unmatched_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = member_files(spark, tables_dir, keep_content=False)
     return mo.unmatched_files(files, catalogs.read_pattern_catalog(spark, tables_dir))

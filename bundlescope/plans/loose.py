@@ -42,7 +42,7 @@ def loose_tree_ingest(spark: SparkSession, tables_dir: str,
     run_table = tree.select("run_key").distinct()
     store.replace_runs(st.RAW_TABLE, lo.raw_log_lines(tree), run_table, "loose")
     store.replace_runs(st.STATUS_TABLE, fo.file_status(tree), run_table, "loose")
-    return store.read_runs(st.RAW_TABLE, run_table).select(*lo.RAW_COLUMNS)
+    return store.read_runs(st.RAW_TABLE, run_table, "loose").select(*lo.RAW_COLUMNS)
 
 
 def loose_pattern_match(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -239,7 +239,3 @@ def unpack(archives: DataFrame, keep_content: bool = True, keep: list[str] | Non
     fn = functools.partial(_unpack_batches, keep_content=keep_content, keep=keep)
     schema = T.StructType(ENTRY_SCHEMA.fields + [archives.schema[c] for c in keep])
     return archives.select("path", "content", *keep).mapInArrow(fn, schema)
-
-
-def member_rows(entries: DataFrame) -> DataFrame:
-    return entries.where(F.col("kind") == KIND_FILE)

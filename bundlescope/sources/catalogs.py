@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bundlescope.sources.csv import read_csv
+from bundlescope.sources.store import PATTERN_CONFIG_TABLE, RULE_CONFIG_TABLE, Store
 from bundlescope.sources.tables import PATTERN_CATALOG, RULE_CATALOG, read_table
 
 PATTERN_COLUMNS = ["pattern_name", "product", "pattern_level", "folder", "file_name",
@@ -20,6 +22,9 @@ PATTERN_FIELDS = ["folder", "file_name", "pattern_schema", "pattern_name", "enab
 
 GLOBAL_LEVEL = "Global"
 
+#: File formats that a site may keep its catalogs in.
+CATALOG_FORMATS = ("csv", "json", "orc", "parquet")
+
 _KINDS = {"pattern": PATTERN_CATALOG, "rule": RULE_CATALOG}
 
 
@@ -58,3 +63,28 @@ def pattern_fields(catalog: DataFrame) -> DataFrame:
     if missing:
         raise ValueError(f"pattern catalog lacks columns {missing}")
     return catalog.select(*PATTERN_FIELDS)
+
+
+def _read_as(spark: SparkSession, path: str, fmt: str, columns: list[str]) -> DataFrame:
+    """The known columns of a catalog file; min_hits is a number, the rest text."""
+    types = {c: "bigint" if c == "min_hits" else "string" for c in columns}
+    if fmt == "csv":
+        df = read_csv(spark, path)
+    elif fmt == "json":  # null fields may be left out, so the columns are named here
+        df = spark.read.schema(", ".join(f"{c} {t}" for c, t in types.items())) \
+            .option("mode", "FAILFAST").json(path)
+    else:
+        df = spark.read.format(fmt).load(path)
+    return df.select(*[F.col(c).cast(t) for c, t in types.items()])
+
+
+def import_catalogs(store: Store, pattern_path: str, rule_path: str, fmt: str) -> DataFrame:
+    """Replace the stored catalogs by those in two files of one format; returns
+    the pattern catalog as stored.  Both are read before either is replaced."""
+    if fmt not in CATALOG_FORMATS:
+        raise ValueError(f"unknown catalog format {fmt!r}; expected one of {CATALOG_FORMATS}")
+    patterns = _read_as(store.spark, pattern_path, fmt, PATTERN_COLUMNS).checkpoint()
+    rules = _read_as(store.spark, rule_path, fmt, RULE_COLUMNS).checkpoint()
+    store.overwrite(PATTERN_CONFIG_TABLE, patterns)
+    store.overwrite(RULE_CONFIG_TABLE, rules)
+    return store.read(PATTERN_CONFIG_TABLE)

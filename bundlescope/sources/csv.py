@@ -3,7 +3,8 @@
 Spark's CSV defaults trim spaces and turn empty strings into nulls.  These
 options keep both apart: a null is written as an unquoted empty field and an
 empty string as ``""``; on reading, an unquoted empty field maps to a marker
-that no real value equals, so it alone becomes null.  Quotes are doubled,
+of one NUL character, so it alone becomes null.  A value of NUL characters only
+is written with one more, which reading takes off again.  Quotes are doubled,
 backslashes are plain characters, and every column is read as text without
 type inference.  (A row whose every column is null is an empty line, which
 readers skip; result tables always have a non-null key.)
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_NULL = "\u0000"
+
 WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -22,7 +25,7 @@ WRITE_OPTIONS = {
 }
 
 READ_OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": "",
+    "header": "true", "quote": '"', "escape": '"', "nullValue": _NULL, "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true", "encoding": "UTF-8", "inferSchema": "false", "mode": "FAILFAST",
 }
@@ -35,10 +38,16 @@ def as_text(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV with a header, replacing ``path``; returns ``'Done'``."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    text = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+    marked = df.select(*[
+        F.when(F.col(c).rlike(r"^\x00+\z"), F.concat(c, F.lit(_NULL))).otherwise(F.col(c)).alias(c)
+        if c in text else F.col(c) for c in df.columns])
+    marked.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
     return "Done"
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV with a header row, every column as text."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    df = spark.read.options(**READ_OPTIONS).csv(path)
+    return df.select(*[F.when(F.col(c).rlike(r"^\x00+\z"), F.expr(f"substring(`{c}`, 2)"))
+                       .otherwise(F.col(c)).alias(c) for c in df.columns])

@@ -60,8 +60,10 @@ class Store:
                 return False
             raise
 
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read a table back; ``run_key`` is always text, markers are dropped."""
+    def read(self, table: str, schema: T.StructType | None = None,
+             origin: str | None = None) -> DataFrame:
+        """Read a table back, or only what one ``origin`` has stored; ``run_key``
+        is always text, markers are dropped."""
         reader = self.spark.read.format(self.fmt).options(**self.options)
         if schema is None:
             inferred = reader.load(self.path(table)).schema
@@ -71,13 +73,14 @@ class Store:
         df = reader.schema(schema).load(self.path(table))
         if CLEARED in df.columns:
             df = df.where(~F.col(CLEARED)).drop(CLEARED)
+        if origin is not None:
+            df = df.where(F.col(ORIGIN) == origin)
         return df.drop(ORIGIN)
 
-    def read_runs(self, table: str, runs: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-        """Rows of the given runs only (a semi join on the partition column,
-        which lets Spark prune the partitions of other runs)."""
+    def read_runs(self, table: str, runs: DataFrame, origin: str | None = "archive") -> DataFrame:
+        """What ``origin`` has stored for the given runs; None reads all origins."""
         keys = runs.select(RUN_KEY).distinct()
-        return self.read(table, schema).join(keys, RUN_KEY, "left_semi")
+        return self.read(table, origin=origin).join(keys, RUN_KEY, "left_semi")
 
     def _writer(self, df: DataFrame, mode: str):
         return df.write.format(self.fmt).options(**self.options).mode(mode)
