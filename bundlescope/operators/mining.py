@@ -50,7 +50,7 @@ def anomaly_scores(lines: DataFrame) -> DataFrame:
     templated = lines.withColumn("template", template("log_text"))
     counts = templated.groupBy("product", "template").agg(F.count("*").alias("c"))
     totals = templated.groupBy("product").agg(F.count("*").alias("n"))
-    freq = counts.join(F.broadcast(totals), "product") \
+    freq = counts.join(totals, "product") \
         .select("product", "template", (-F.log2(F.col("c") / F.col("n"))).alias("score"))
     return templated.join(small_side(freq), ["product", "template"]).select(
         "run_key", "path", "row_index", "product", "template", "score")

@@ -7,7 +7,7 @@ both combine partial results map-side, so no group is ever gathered whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bundlescope.operators.joins import small_side
@@ -45,11 +45,11 @@ def frequent_lines(lines: DataFrame, support: float = 0.005) -> DataFrame:
     keyed = lines.select("product", "log_text", F.xxhash64("log_text").alias("h"))
     totals = keyed.groupBy("product").agg(F.count("*").alias("n"))
     by_hash = keyed.groupBy("product", "h").agg(F.count("*").alias("c"))
-    heavy = by_hash.join(F.broadcast(totals), "product") \
+    heavy = by_hash.join(totals, "product") \
         .where(F.col("c") > F.col("n") * support).select("product", "h")
     exact = keyed.join(small_side(heavy), ["product", "h"]) \
         .groupBy("product", "log_text").agg(F.count("*").alias("est_lines"))
-    return exact.join(F.broadcast(totals), "product") \
+    return exact.join(totals, "product") \
         .where(F.col("est_lines") > F.col("n") * support) \
         .select("product", "log_text", F.col("est_lines").cast("bigint"))
 
@@ -61,10 +61,15 @@ def similar_files(lines: DataFrame, threshold: float = 0.9, min_lines: int = 5)
     built with partial aggregation; files sharing any band of 4 signature
     values become candidates (a pair at 0.9 is missed with probability below
     1e-7), and each candidate's Jaccard is then computed exactly from the two
-    line sets.
+    line sets.  Files with equal line sets are compared as one, and take their
+    places in the result at the end.
     """
     sets = lines.select("path", F.xxhash64("log_text").alias("h")).distinct()
-    sizes = sets.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n") >= min_lines)
+    whole = sets.groupBy("path").agg(
+        F.count("*").alias("n"), *[F.bit_xor(F.xxhash64(F.lit(i), "h")).alias(f"x{i}") for i in range(2)])
+    members = whole.where(F.col("n") >= min_lines).select(
+        "path", "n", F.min("path").over(Window.partitionBy("n", "x0", "x1")).alias("rep")).checkpoint()
+    sizes = members.where(F.col("path") == F.col("rep")).select("path", "n")
     sets = sets.join(sizes.select("path"), "path", "left_semi")
     k = MINHASH_BANDS * MINHASH_ROWS
     sig = sets.groupBy("path").agg(*[F.min(F.xxhash64(F.lit(i), "h")).alias(f"m{i}")
@@ -86,4 +91,10 @@ def similar_files(lines: DataFrame, threshold: float = 0.9, min_lines: int = 5)
     nb = sizes.select(F.col("path").alias("path_b"), F.col("n").alias("nb"))
     scored = shared.join(na, "path_a").join(nb, "path_b").withColumn(
         "est_jaccard", (F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))).cast("double"))
-    return scored.where(F.col("est_jaccard") >= threshold).select("path_a", "path_b", "est_jaccard")
+    alike = scored.where(F.col("est_jaccard") >= threshold).select("path_a", "path_b", "est_jaccard") \
+        .unionAll(sizes.select("path", "path", F.lit(1.0)))
+    a = members.select(F.col("rep").alias("path_a"), F.col("path").alias("a"))
+    b = members.select(F.col("rep").alias("path_b"), F.col("path").alias("b"))
+    return alike.join(a, "path_a").join(b, "path_b") \
+        .where((F.col("path_a") != F.col("path_b")) | (F.col("a") < F.col("b"))) \
+        .select(F.least("a", "b").alias("path_a"), F.greatest("a", "b").alias("path_b"), "est_jaccard")

@@ -260,6 +260,26 @@ def test_approximate_line_reports(spark, folder):
                    if n > 0.005 * len(own)}
 
 
+def test_similar_files(spark, folder):
+    sets = defaultdict(set)
+    for f, _, text in lines(folder):
+        sets[f["path"]].add(text)
+    large = sorted((p, s) for p, s in sets.items() if len(s) >= 5)
+    want = {(a, b, len(x & y) / len(x | y)) for i, (a, x) in enumerate(large) for b, y in large[i + 1:]
+            if len(x & y) >= 0.9 * len(x | y)}
+    got = [tuple(r) for r in mining.similar_files_minhash(spark, folder).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_files_with_equal_lines_are_all_paired(spark):
+    from bundlescope.operators.sketches import similar_files
+    # Made-up files: three with the same ten lines, one with an eleventh.
+    rows = [(p, f"line {i}") for p in "abc" for i in range(10)] + [("B", f"line {i}") for i in range(11)]
+    got = similar_files(spark.createDataFrame(rows, "path string, log_text string")).collect()
+    assert {tuple(r) for r in got} == {("a", "b", 1.0), ("a", "c", 1.0), ("b", "c", 1.0)} | {
+        ("B", p, 10 / 11) for p in "abc"}
+
+
 def test_upload_report_adds_up(spark, folder, tmp_path):
     store = st.Store(spark, str(tmp_path))
     for _ in range(2):  # a rerun replaces what is stored
