@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from bundlescope.llm import chain, fingerprints, mixing, near_duplicates, personal_data, recurrent
+from bundlescope.llm import chain, fingerprints, mixing, near_duplicates, neighbours, personal_data, recurrent
 from bundlescope.llm.pieces import PieceVocabulary
 from bundlescope.llm.text import Words, slices
 
@@ -104,6 +104,20 @@ def test_fingerprints_of_edits():
         assert len(fingerprints.fingerprint(odd)) < 300
 
 
+def test_queries_read_every_list_that_can_matter():
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(size=(60_000, 32))
+    centroids = neighbours.balanced_centroids(vectors[:20_000], 1_100)
+    far = np.sqrt(np.concatenate([neighbours._distances(vectors[i:i + 1000], centroids)
+                                  for i in range(0, len(vectors), 1000)]))
+    own, reach = far.argmin(1), np.zeros(len(centroids))
+    np.maximum.at(reach, own, far.min(1))
+    best = [np.argsort(neighbours._distances(vectors[[q]], vectors)[0])[1:11] for q in range(50)]
+    limits = np.array([np.linalg.norm(vectors[b[-1]] - vectors[q]) for q, b in enumerate(best)])
+    for found, lists in zip(best, neighbours.lists_within(centroids, reach, vectors[:50], limits)):
+        assert np.isin(own[found], lists).all()
+
+
 def test_simhash_of_short_texts():
     assert near_duplicates.fingerprint(b" \n") == 0
     one = near_duplicates.xxhash.xxh64_intdigest(b"ab c", 42)
