@@ -5,6 +5,9 @@ fitting scales these cells in turn to the target share of each source, language
 and topic until all three hold together, never beyond the tokens a cell has.  A
 document is then kept with the probability that its cell calls for, decided by
 a hash of the document, so a rerun keeps the same ones.
+
+Every value has a target of its own, however many there are.  A table of few
+cells is fitted in memory, a larger one by joins over the cluster.
 """
 
 from __future__ import annotations
@@ -16,10 +19,8 @@ from pyspark.sql import functions as F
 
 from bundlescope.llm.text import Words, slices
 
-#: Values of a margin with targets of their own; the rest, the ones with the
-#: fewest tokens, share one target.  This bounds the table of cells.
-MAX_VALUES = 200
-OTHER = "(other)"
+#: Cells that are fitted in memory at most.
+CELLS_IN_MEMORY = 200_000
 MISSING = "(none)"
 ROUNDS = 500
 
@@ -67,6 +68,62 @@ def rake(tokens: np.ndarray, margins: list[np.ndarray], targets: list[np.ndarray
     return wanted
 
 
+def _chances_in_memory(sums: DataFrame, names: list[str], keep: float, power: float,
+                       targets: list[dict[str, float]]) -> DataFrame:
+    """The cells of sums with mix_probability."""
+    cells = sums.orderBy(*names).toPandas()
+    tokens = cells["tokens"].to_numpy(np.float64)
+    numbers, shares = [], []
+    for name, wanted in zip(names, targets):
+        number, found = cells[name].factorize()
+        present = np.bincount(number, tokens, len(found)) / max(tokens.sum(), 1)
+        share = present ** power
+        if wanted:
+            named = np.array([wanted.get(v, np.nan) for v in found])
+            open_ = np.isnan(named)
+            rest = max(0.0, 1 - np.nansum(named))
+            share = np.where(open_, present / max(present[open_].sum(), 1e-12) * rest, named)
+        numbers.append(number)
+        shares.append(share / max(share.sum(), 1e-12))
+    wanted = rake(tokens, numbers, shares, keep * tokens.sum())
+    cells["mix_probability"] = np.minimum(wanted / np.maximum(tokens, 1), 1)
+    return sums.sparkSession.createDataFrame(
+        cells[[*names, "mix_probability"]].values.tolist(),
+        ", ".join(f"{n} string" for n in names) + ", mix_probability double")
+
+
+def _chances_by_joins(sums: DataFrame, names: list[str], keep: float, power: float,
+                      targets: list[dict[str, float]]) -> DataFrame:
+    """The same as ``_chances_in_memory``, for any number of cells."""
+    there = sums.agg(F.sum("tokens")).first()[0]
+    cells = sums.withColumn("wanted", F.col("tokens") * F.lit(float(keep)))
+    for name, wanted in zip(names, targets):
+        found = sums.groupBy(name).agg((F.sum("tokens") / there).alias("present"))
+        share = F.pow("present", F.lit(power))
+        if wanted:
+            found = found.join(sums.sparkSession.createDataFrame(
+                [(v, float(s)) for v, s in wanted.items()], f"{name} string, named double"), name, "left")
+            open_, named = found.agg(F.sum(F.when(F.col("named").isNull(), F.col("present"))),
+                                     F.sum("named")).first()
+            rest = max(0.0, 1 - (named or 0.0)) / max(open_ or 0.0, 1e-12)
+            share = F.coalesce("named", F.col("present") * rest)
+        found = found.select(name, share.alias("share"))
+        scale = keep * there / max(found.agg(F.sum("share")).first()[0], 1e-12)
+        cells = cells.join(found.select(name, (F.col("share") * scale).alias(f"{name}_goal")), name)
+    cells = cells.checkpoint()
+    for _ in range(ROUNDS):
+        cells = cells.withColumn("before", F.col("wanted"))
+        for name in names:
+            now = cells.groupBy(name).agg(F.sum("wanted").alias("sum"))
+            factor = F.when(F.col("sum") > 0, F.col(f"{name}_goal") / F.col("sum")).otherwise(1.0)
+            cells = cells.join(now, name).withColumn(
+                "wanted", F.least(F.col("wanted") * factor, F.col("tokens"))).drop("sum")
+        cells = cells.checkpoint()
+        if cells.agg(F.max(F.abs(F.col("wanted") - F.col("before")))).first()[0] <= 1e-9 * max(keep * there, 1):
+            break
+    return cells.select(*names, F.least(F.col("wanted") / F.col("tokens"), F.lit(1.0)).alias("mix_probability"))
+
+
 def mix(docs: DataFrame, margins: list[str], keep: float = 0.6, power: float = 0.7,
         targets: dict[str, dict[str, float]] | None = None, key: str = "doc_id",
         text: str = "text") -> DataFrame:
@@ -88,33 +145,9 @@ def mix(docs: DataFrame, margins: list[str], keep: float = 0.6, power: float = 0
     by_value = [F.coalesce(F.col(m).cast("string"), F.lit(MISSING)) for m in margins]
     sums = counted.select("mix_tokens", *(v.alias(n) for v, n in zip(by_value, names))) \
         .groupBy(*names).agg(F.sum("mix_tokens").alias("tokens")).checkpoint()
-    kept, values = [], []
-    for name, margin in zip(names, margins):
-        top = sums.groupBy(name).agg(F.sum("tokens").alias("t")) \
-            .orderBy(F.desc("t"), name).limit(MAX_VALUES).collect()
-        kept.append([r[0] for r in top])
-        values.append(F.when(F.col(name).isin(kept[-1]), F.col(name)).otherwise(OTHER))
-    cells = sums.select("tokens", *(v.alias(n) for v, n in zip(values, names))) \
-        .groupBy(*names).agg(F.sum("tokens").alias("tokens")).orderBy(*names).toPandas()
-    tokens = cells["tokens"].to_numpy(np.float64)
-    total = keep * tokens.sum()
-    numbers, shares = [], []
-    for name, margin in zip(names, margins):
-        found, number = np.unique(cells[name].to_numpy(str), return_inverse=True)
-        present = np.bincount(number, tokens, len(found)) / max(tokens.sum(), 1)
-        share = present ** power
-        if wanted := (targets or {}).get(margin):
-            named = np.array([wanted.get(v, np.nan) for v in found])
-            open_ = np.isnan(named)
-            rest = max(0.0, 1 - np.nansum(named))
-            share = np.where(open_, present / max(present[open_].sum(), 1e-12) * rest, named)
-        numbers.append(number)
-        shares.append(share / max(share.sum(), 1e-12))
-    cells["mix_probability"] = np.minimum(rake(tokens, numbers, shares, total) / np.maximum(tokens, 1), 1)
-    chances = docs.sparkSession.createDataFrame(
-        cells[[*names, "mix_probability"]].values.tolist(),
-        ", ".join(f"{n} string" for n in names) + ", mix_probability double")
-    own = counted.withColumns({n: F.when(v.isin(k), v).otherwise(OTHER)
-                               for n, v, k in zip(names, by_value, kept)})
+    few = sums.count() <= CELLS_IN_MEMORY
+    chances = (_chances_in_memory if few else _chances_by_joins)(
+        sums, names, keep, power, [(targets or {}).get(m, {}) for m in margins])
+    own = counted.withColumns(dict(zip(names, by_value)))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(key), F.col(text)), 11) / float(1 << 53)
-    return own.join(F.broadcast(chances), names).where(draw < F.col("mix_probability")).drop(*names)
+    return own.join(F.broadcast(chances) if few else chances, names).where(draw < F.col("mix_probability")).drop(*names)

@@ -143,6 +143,23 @@ def test_mix_lifts_rare_sources(spark):
     assert mixing.mix(df.where("false"), ["source"]).count() == 0
 
 
+def test_mix_meets_the_target_of_a_rare_source_among_many(spark, monkeypatch):
+    rows = [(i, "one two three", f"s{i % 300}", "en" if i % 7 else "de") for i in range(3000)]
+    rows += [(3000 + i, "one two three", "rare", "en") for i in range(9)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, source string, lang string")
+
+    def kept():
+        found = mixing.mix(df, ["source", "lang"], keep=0.2, targets={"source": {"rare": 0.02}}).collect()
+        return {r.doc_id: r.mix_probability for r in found}
+
+    in_memory = kept()
+    assert all(in_memory.get(i, 0) > 0.99 for i in range(3000, 3009))
+    monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", 0)
+    by_joins = kept()
+    assert by_joins.keys() == in_memory.keys()
+    assert all(abs(by_joins[i] - p) < 1e-6 for i, p in in_memory.items())
+
+
 def test_chat_log(spark):
     # A made-up log whose texts imitate the template's marks.
     log = spark.createDataFrame([
