@@ -4,7 +4,8 @@ A rolling hash over the last seven bytes decides where a text is cut: a chunk
 ends where the hash is a multiple of the block size.  Cuts depend on nearby
 bytes only, so an edit changes the chunks around it and leaves the others as
 they are.  Each chunk becomes one letter of a signature.  The block size is a
-power of two that grows with the text, which gives about 32 to 64 letters; a
+power of two that grows with the text, which gives about 32 to 64 letters, and
+is halved for texts with fewer; long repeats in a signature are shortened; a
 second signature uses twice the block size, so that texts of somewhat
 different length can still be compared.
 
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 
 WINDOW = 7
 LETTERS = 64
+#: Letters kept of a part that repeats groups of up to MAX_PERIOD letters.
+REPEATED = LETTERS // 2
+MAX_PERIOD = 8
 _ALPHABET = np.frombuffer(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 _STEP = np.uint32(0x01000193)
@@ -36,6 +40,19 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint32(13))
 
 
+def _shortened(letters: np.ndarray) -> np.ndarray:
+    """The letters without those that go on with a long repeat.  What is kept of
+    a repeat depends on it alone, so equal parts of two texts stay equal."""
+    for period in range(1, MAX_PERIOD + 1):
+        if len(letters) <= REPEATED + period:
+            break
+        new = np.ones(len(letters), bool)
+        new[period:] = letters[period:] != letters[:-period]
+        place = np.arange(len(letters))
+        letters = letters[place - np.maximum.accumulate(np.where(new, place, 0)) <= REPEATED]
+    return letters
+
+
 def _signature(codes: np.ndarray, rolling: np.ndarray, block: int) -> str:
     starts = np.concatenate(([0], np.flatnonzero((rolling & np.uint32(block - 1)) == 0) + 1))
     starts = starts[starts < len(codes)]
@@ -43,7 +60,7 @@ def _signature(codes: np.ndarray, rolling: np.ndarray, block: int) -> str:
         return ""
     sizes = np.diff(starts, append=len(codes)).astype(np.uint32)
     letters = _mixed(np.add.reduceat(codes, starts, dtype=np.uint32) + sizes)
-    return _ALPHABET[letters & np.uint32(63)].tobytes().decode("ascii")
+    return _ALPHABET[_shortened(letters & np.uint32(63))].tobytes().decode("ascii")
 
 
 def fingerprint(text: str) -> str:
@@ -57,9 +74,16 @@ def fingerprint(text: str) -> str:
     block = 1
     while block * LETTERS < len(data):
         block *= 2
-    # Repetitive texts can trigger far more or fewer cuts than their length suggests.
-    while np.count_nonzero((rolling & np.uint32(block - 1)) == 0) >= 2 * LETTERS:
+
+    def cuts(size: int) -> int:
+        return np.count_nonzero((rolling & np.uint32(size - 1)) == 0)
+
+    # Repetitive texts can trigger far more or fewer cuts than their length suggests,
+    # and lose all of them from one size to the next.
+    while cuts(block) >= 2 * LETTERS and cuts(2 * block) >= LETTERS // 2:
         block *= 2
+    while block > 1 and cuts(block) < LETTERS // 2:
+        block //= 2
     # A byte's share in its chunk depends on the two bytes before it, so order counts.
     codes = data.copy()
     codes[1:] += data[:-1] * np.uint32(5)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import difflib
 import itertools
 import math
 import os
@@ -118,6 +119,18 @@ def test_queries_read_every_list_that_can_matter():
         assert np.isin(own[found], lists).all()
 
 
+def test_fingerprints_of_repeated_passages():
+    rng = random.Random(8)
+    alike = []
+    for _ in range(30):
+        passage, other = ("".join(rng.choice("abcdefgh ") for _ in range(n)) for n in (3000, 50_000))
+        whole, edited = (fingerprints.fingerprint(t).split(":")[1]
+                         for t in (passage * 50, (passage * 50)[:100_000] + other))
+        assert len(whole) >= 32
+        alike.append(difflib.SequenceMatcher(None, whole, edited, False).ratio())
+    assert np.mean(np.array(alike) > 0.4) > 0.8
+
+
 def test_simhash_of_short_texts():
     assert near_duplicates.fingerprint(b" \n") == 0
     one = near_duplicates.xxhash.xxh64_intdigest(b"ab c", 42)
