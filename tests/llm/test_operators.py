@@ -107,6 +107,23 @@ def test_likelihood_of_known_counts(spark):
     assert all(np.isfinite(r.score) and np.isfinite(r.base_score) for r in unlearned)
 
 
+def test_recurrent_training_grows_with_the_documents(spark, monkeypatch):
+    made = []
+    restore = likelihood.GatedModel.restore
+    monkeypatch.setattr(likelihood.GatedModel, "restore", lambda m, s: (made.append(1), restore(m, s))[1])
+    monkeypatch.setattr(likelihood, "TRAIN_DOCUMENTS", 20)
+    monkeypatch.setattr(likelihood, "TRAIN_UPDATES", 5)
+    rng = random.Random(10)
+    cycle = WORDS["en"] + WORDS["de"]  # every word follows from the one before
+    texts = [(i, " ".join(cycle[(i + j) % len(cycle)] for j in range(180 + rng.randrange(40)))) for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id int, text string")
+    asked = docs.where("doc_id < 50")
+    more = np.mean([r.score for r in likelihood.score_likelihood(asked, docs).collect()])
+    assert len(made) == likelihood.TRAIN_ROUNDS
+    monkeypatch.setattr(likelihood, "TRAIN_SHARE", 1e-9)
+    assert more > np.mean([r.score for r in likelihood.score_likelihood(asked, docs).collect()]) + 5
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 8)).round(3)
