@@ -25,12 +25,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_first_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the
-    smallest doc_id.  Rows that repeat a doc_id count as one document; rows
-    without one cannot be chosen and go."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of each group of near copies, the one with the smallest
+    doc_id.  Rows without a doc_id come last, and rows that share one are told
+    apart."""
+    folder = scratch_dir(spark, "rows")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = near_duplicates.near_duplicates(rows.select("row_key", "text"), key="row_key")
+    first = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")).alias("first"))
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

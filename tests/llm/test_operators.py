@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bundlescope.llm import (chat, fingerprints, languages, likelihood, mixing, near_duplicates,
                              neighbours, personal_data, pieces, quality, queries)
 
@@ -94,6 +95,15 @@ def test_near_duplicates_equal_all_pairs(spark, docs):
     assert {(3, 3), (44, 3), (40, 40), (41, 40), (42, 40)} <= found
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    rng = random.Random(9)
+    a, b, c = (_text(rng, lang, 60) for lang in ("en", "de", "en"))
+    docs = spark.createDataFrame([(5, a), (5, a), (None, a), (5, b), (7, b), (None, c)],
+                                 "doc_id bigint, text string").repartition(3)
+    left = corpus_pipeline.keep_first_copy(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in left) == sorted([(a, 5), (b, 5), (c, None)])
+
+
 def test_likelihood_of_known_counts(spark):
     import math
     docs = spark.createDataFrame([(1, "a A b"), (2, "a c"), (2, "a c"), (3, None)], "doc_id int, text string")
