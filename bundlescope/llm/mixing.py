@@ -25,9 +25,10 @@ MISSING = "(none)"
 ROUNDS = 500
 
 #: Words that place a text in a topic; the first topic with a match counts.
+#: Masked addresses and numbers tell of contacts like the ones they replace.
 TOPICS = {
     "licensing": ("License", "Copyright", "copyright"),
-    "contact": ("@", "+1 ("),
+    "contact": ("@", "+1 (", "[EMAIL]", "[PHONE]"),
     "tables": (" | ",),
 }
 

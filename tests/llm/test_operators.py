@@ -187,6 +187,15 @@ def test_mix_meets_the_target_of_a_rare_source_among_many(spark, monkeypatch):
     assert all(abs(by_joins[i] - p) < 1e-6 for i, p in in_memory.items())
 
 
+def test_masking_keeps_the_contact_topic(spark):
+    # Made-up contact details.
+    docs = spark.createDataFrame([(1, "write to x.y@example.org today"), (2, "call +1 (555) 010-0199 now"),
+                                  (3, "nothing here")], "doc_id int, text string")
+    masked = personal_data.mask_personal_data(docs)
+    found = {r[0]: r[1] for r in masked.select("doc_id", mixing.topic_of(F.col("text"))).collect()}
+    assert found == {1: "contact", 2: "contact", 3: "general"}
+
+
 def test_chat_log(spark):
     # A made-up log whose texts imitate the template's marks.
     log = spark.createDataFrame([
