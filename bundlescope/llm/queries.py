@@ -8,13 +8,16 @@ quality), or ``embeddings`` (vec_id, embedding).
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bundlescope.llm import (fingerprints, languages, likelihood, mixing, near_duplicates,
-                             neighbours, personal_data, pieces, quality)
+                             neighbours, personal_data, pieces, quality, repeated_passages,
+                             source_terms, vector_codes)
 from bundlescope.llm.text import remainder
+from bundlescope.session import scratch_dir
 from bundlescope.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -98,3 +101,37 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
                        ["source", "lang", "topic"])
     return mixed.select("doc_id", "source", "lang", "topic", F.col("mix_tokens").alias("n_tokens"),
                         F.col("mix_probability").alias("probability"))
+
+
+def document_source_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far do the sources of each language differ, and in which terms."""
+    return source_terms.compare_sources(read_table(spark, tables_dir, "documents"))
+
+
+def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The short code of every vector, and what is lost by it, also per label."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    codebooks = vector_codes.learn_codebooks(vectors)
+    folder = scratch_dir(spark, "codes")
+    vectors.select("vec_id", "label", vector_codes.coder(codebooks)("embedding").alias("found")) \
+        .where("found IS NOT NULL").write.parquet(folder)
+    coded = spark.read.parquet(folder).select("vec_id", "label", "found.*")
+    losses = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    spelled = F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(losses, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", spelled.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document without the long passages that occur twice."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    key, spaced = repeated_passages.text_key("text"), repeated_passages.single_spaced("text")
+    kept = F.col("kept_text")
+    shortened = repeated_passages.remove_repeats(docs).select(
+        "text_key", repeated_passages.word_count(kept).alias("n_kept"), F.sha2(kept, 256).alias("new_sha256"))
+    whole = docs.select("doc_id", key.alias("text_key"), repeated_passages.word_count(spaced).alias("n_words"),
+                        F.sha2(spaced, 256).alias("old_sha256"))
+    return whole.join(shortened, "text_key", "left").select(
+        "doc_id", "n_words", (F.col("n_words") - F.coalesce("n_kept", "n_words")).alias("n_removed"),
+        F.coalesce("new_sha256", "old_sha256").alias("kept_sha256"))

@@ -64,7 +64,7 @@ def _whole_numbers(vectors: pa.Array, parts: int) -> np.ndarray:
     """Rows of vectors as whole numbers: row, part, place within the part."""
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     values = np.clip(np.floor(values * SCALE), -LIMIT, LIMIT).astype(np.int64)
-    return values.reshape(len(vectors), parts, -1)
+    return values.reshape(len(vectors), parts, len(values) // max(len(vectors) * parts, 1))
 
 
 def _usable(vector: str, parts: int) -> Column:
