@@ -188,6 +188,14 @@ def _without(window: int):
     return F.arrow_udf(of, "string")
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """The same rows, read from a written table: a join with them can then be
+    split where one key has very many rows."""
+    folder = scratch_dir(df.sparkSession, "passages")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
     """text_key, kept_text for every distinct text of which words go; kept_text
     joins the words that stay by one space.  A window has PHRASE words at least.
@@ -198,21 +206,18 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) ->
     texts that keep all their words, such as short ones, have no row.  Join the
     result on ``text_key(text)``.  Other columns are ignored.
     """
-    spark = docs.sparkSession
     texts = docs.select(text_key(text).alias("text_key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    phrases = texts.mapInArrow(_phrases(window), "text_key binary, phrase bigint, places bigint")
-    recurring = phrases.groupBy("phrase").agg(F.sum("places").alias("n")).where("n > 1").select("phrase")
+    phrases = _stored(texts.mapInArrow(_phrases(window), "text_key binary, phrase bigint, places bigint"))
+    recurring = _stored(phrases.groupBy("phrase").agg(F.sum("places").alias("n")).where("n > 1").select("phrase"))
     of_text = phrases.select("text_key", "phrase").join(recurring, "phrase") \
         .groupBy("text_key").agg(F.collect_set("phrase").alias("phrases"))
     distinct = texts.groupBy("text_key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    folder = scratch_dir(spark, "passages")
-    distinct.join(of_text, "text_key").select("text_key", "copies", "text", "phrases").mapInArrow(
+    suspects = _stored(distinct.join(of_text, "text_key").select("text_key", "copies", "text", "phrases").mapInArrow(
         _suspects(window), "text_key binary, copies bigint, text string, places array<int>, hashes array<bigint>") \
-        .withColumn("text", F.when(F.col("copies") == 1, F.col("text"))).write.parquet(folder)
-    suspects = spark.read.parquet(folder)
+        .withColumn("text", F.when(F.col("copies") == 1, F.col("text"))))
     windows = suspects.select("text_key", "copies", F.explode(F.arrays_zip("places", "hashes")).alias("w")) \
         .select("text_key", "copies", F.col("w.places").alias("place"), F.col("w.hashes").alias("hash"))
-    repeated = windows.groupBy("hash").agg(F.sum("copies").alias("n")).where("n > 1").select("hash")
+    repeated = _stored(windows.groupBy("hash").agg(F.sum("copies").alias("n")).where("n > 1").select("hash"))
     covered = windows.where("copies = 1").select("text_key", "place", "hash").join(repeated, "hash") \
         .groupBy("text_key").agg(F.collect_list("place").alias("places"))
     single = suspects.where("copies = 1").select("text_key", "text").join(covered, "text_key") \
