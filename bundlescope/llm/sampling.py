@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int, by: str | None = None) -> DataFrame:
-    """About ``rows`` keys, and never more, for each value of ``by`` (or in
-    all), chosen by a hash of the key, with all columns of their rows.  ``by``
-    is a label with few values, such as a language.
+    """About ``rows`` rows, and never more, for each value of ``by`` (or in
+    all), with all columns.  ``by`` is a label with few values, such as a language.
 
-    A first cut by hash leaves little more than enough rows of each value, so
-    that the exact cut never sees a frequent value whole.  Keys are chosen from
-    the key columns alone; the wide columns are read only for the chosen rows,
-    which are few enough to broadcast.
+    Keys are taken in the order of a hash until there are enough rows; of a key
+    that repeats too often, some rows are left out.  A first cut by hash leaves
+    little more than enough keys of each value, so that the exact cut never sees
+    a frequent value whole.  Keys are chosen from the key columns alone; the wide
+    columns are read only for the chosen rows, whose keys are few enough to broadcast.
     """
     group = F.lit(0) if by is None else F.col(by)
     keys = df.select(F.col(key).alias("chosen"), group.alias("stratum")).withColumn(
         "draw", F.shiftrightunsigned(F.xxhash64("chosen"), 11) / float(1 << 53))
-    if by is None:
-        keys = keys.withColumn("there", F.lit(keys.count()))
-    else:
-        counts = keys.groupBy("stratum").agg(F.count("*").alias("there"))
-        keys = keys.join(F.broadcast(counts), "stratum")
-    near = keys.where(F.col("draw") * F.col("there") < 1.2 * rows + 100)
-    order = Window.partitionBy("stratum").orderBy("draw", "chosen")
-    chosen = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
-    return df.join(F.broadcast(chosen.select("chosen").distinct()),
-                   F.col(key) == F.col("chosen"), "left_semi")
+    there = keys.groupBy("stratum").agg(F.approx_count_distinct("draw", 0.02).alias("there"))
+    near = keys.join(F.broadcast(there), keys.stratum.eqNullSafe(there.stratum)).drop(there.stratum) \
+        .where(F.col("draw") * F.col("there") < 1.2 * rows + 100)
+    before = F.sum("n").over(Window.partitionBy("stratum").orderBy("draw", "chosen")) - F.col("n")
+    chosen = near.groupBy("stratum", "draw", "chosen").agg(F.count("*").alias("n")) \
+        .withColumn("open", rows - before).where("open > 0").select("stratum", "chosen", "open")
+    found = df.select(F.struct("*").alias("row"), F.col(key).alias("key"), group.alias("of")) \
+        .join(F.broadcast(chosen), F.col("key").eqNullSafe(F.col("chosen")) & F.col("of").eqNullSafe(F.col("stratum")))
+    place = F.row_number().over(Window.partitionBy("of", "key").orderBy(F.xxhash64("row")))
+    return found.withColumn("place", place).where((F.col("place") <= rows) & (F.col("place") <= F.col("open"))) \
+        .select("row.*")

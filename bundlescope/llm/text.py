@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Bytes of text looked at together; temporary arrays take about 30 times that.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
@@ -67,6 +67,12 @@ def buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def span_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of codes (unsigned numbers of 64 bits)."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * _power("up", _BASE, len(codes)), dtype=np.uint64)))
+    return (sums[end] - sums[start]) * _power("down", _INVERSE, len(codes) + 1)[start]
+
+
 class Words:
     """The words of a column slice.
 
@@ -97,10 +103,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        codes = _BYTE_CODES[self.data] * _power("up", _BASE, len(self.data))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes, dtype=np.uint64)))
-        down = _power("down", _INVERSE, len(self.data) + 1)
-        return (sums[self.end] - sums[self.start]) * down[self.start]
+        return span_hashes(_BYTE_CODES[self.data], self.start, self.end)
 
 
 def remainder(key: str, parts: int) -> Column:

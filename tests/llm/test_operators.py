@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from bundlescope.llm import (chat, fingerprints, languages, likelihood, mixing, near_duplicates,
                              neighbours, personal_data, pieces, quality, queries)
+from bundlescope.llm.sampling import bounded_sample
 
 #: Columns whose names clash with those that operators add or use.
 CLASHING = "score double, text_key string, fp int, label string, component string, quality_score int"
@@ -104,6 +105,26 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert sorted((r.text, r.doc_id) for r in left) == sorted([(a, 5), (b, 5), (c, None)])
 
 
+def test_pipeline_stages_keep_other_columns(spark, data_dir):
+    clashing = ["row_key", "topic", "quality_score", "mix_tokens", "others", "n.x"]
+    docs = spark.createDataFrame([(i, f"{w} " * 40, "en", f"s{i % 2}", *range(6)) for i, w in enumerate(WORDS["en"])],
+                                 ["doc_id", "text", "lang", "source", *clashing])
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.keep_first_copy,
+                  corpus_pipeline.mask_personal_data, corpus_pipeline.mix_sources):
+        left = stage(spark, docs, os.path.join(data_dir, "sf0.001"))
+        assert left.columns == docs.columns
+        assert {tuple(r)[4:] for r in left.collect()} <= {tuple(range(6))}
+
+
+def test_samples_are_bounded_by_rows(spark):
+    rows = [(7, f"t{i}", "a") for i in range(1900)] + [(i, "t", "b" if i % 2 else None) for i in range(100, 400)]
+    df = spark.createDataFrame(rows, "k int, text string, label string")
+    assert 0 < bounded_sample(df, "k", 100).count() <= 100
+    counts = {r[0]: r[1] for r in bounded_sample(df, "k", 60, "label").groupBy("label").count().collect()}
+    assert counts == {"a": 60, "b": 60, None: 60}
+    assert bounded_sample(df, "k", 5000).count() == len(rows)
+
+
 def test_likelihood_of_known_counts(spark):
     import math
     docs = spark.createDataFrame([(1, "a A b"), (2, "a c"), (2, "a c"), (3, None)], "doc_id int, text string")

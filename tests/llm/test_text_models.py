@@ -179,14 +179,16 @@ def test_pieces_against_all_segmentations():
                 return max((s + best(rest[len(p):]) for p, s in zip(pieces, scores)
                             if p and rest.startswith(p)), default=-math.inf if rest else 0.0)
             ids = small.encode([text])[0].tolist()
+            assert ids == list(small.stream([" " + text]))
             assert small.decode(ids) == text
             assert math.isclose(sum(scores[i] for i in ids), best(" " + text), rel_tol=1e-5)
 
 
 def test_pieces_round_trip_and_stream(vocabulary):
     texts = ["", " ", "  two  spaces ", "tab\there\n", "ñandú 😀 ▁", "x" * 5000, "word " * 300, "\x00"]
-    for text, ids in zip(texts, vocabulary.encode(texts)):
-        assert vocabulary.decode(ids.tolist()) == text
+    ids, ends = vocabulary.encode(texts)
+    for text, own in zip(texts, np.split(ids, ends)):
+        assert vocabulary.decode(own.tolist()) == text
     long = "x" * 5000
     chunks = [" "] + [long[i:i + 7] for i in range(0, 5000, 7)]
     assert len(list(vocabulary.stream(chunks))) == len(vocabulary.encode([long])[0])
