@@ -283,7 +283,12 @@ class PieceVocabulary:
         return np.frombuffer(b"".join(found), np.int32)[place], np.append(0, after)[np.searchsorted(start, rows[1:])]
 
     def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.written.__getitem__, ids))[1:].decode("utf-8", "replace")
+        return decode(self.written, ids)
+
+
+def decode(written: list[bytes], ids: list[int]) -> str:
+    """The text that ids stand for, given what each id writes."""
+    return b"".join(map(written.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
 def encoder(vocabulary: PieceVocabulary):
@@ -301,10 +306,12 @@ def encoder(vocabulary: PieceVocabulary):
 
 def decoder(vocabulary: PieceVocabulary):
     """A column function from piece ids back to text; null stays null."""
+    written = vocabulary.written
+
     def of(ids: pa.Array) -> pa.Array:
         values = ids.flatten().to_numpy()
         ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
-        return pa.array([vocabulary.decode(values[a:b].tolist()) if valid else None for a, b, valid in
+        return pa.array([decode(written, values[a:b].tolist()) if valid else None for a, b, valid in
                          zip([0, *ends], ends, ids.is_valid().to_pylist())], pa.string())
 
     return F.arrow_udf(of, "string")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _draw(key: Column) -> Column:
+    """A number from 0 to 1 that depends on nothing but the key."""
+    return F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
+
+
 def bounded_sample(df: DataFrame, key: str, rows: int, by: str | None = None) -> DataFrame:
     """About ``rows`` rows, and never more, for each value of ``by`` (or in
     all), with all columns.  ``by`` is a label with few values, such as a language.
@@ -15,18 +20,17 @@ def bounded_sample(df: DataFrame, key: str, rows: int, by: str | None = None) ->
     little more than enough keys of each value, so that the exact cut never sees
     a frequent value whole.  Keys are chosen from the key columns alone; the wide
     columns are read only for the chosen rows, whose keys are few enough to broadcast.
+    Rows without a key are not chosen.
     """
     group = F.lit(0) if by is None else F.col(by)
-    keys = df.select(F.col(key).alias("chosen"), group.alias("stratum")).withColumn(
-        "draw", F.shiftrightunsigned(F.xxhash64("chosen"), 11) / float(1 << 53))
+    keys = df.select(F.col(key).alias("chosen"), group.alias("stratum"), _draw(F.col(key)).alias("draw"))
     there = keys.groupBy("stratum").agg(F.approx_count_distinct("draw", 0.02).alias("there"))
     near = keys.join(F.broadcast(there), keys.stratum.eqNullSafe(there.stratum)).drop(there.stratum) \
         .where(F.col("draw") * F.col("there") < 1.2 * rows + 100)
     before = F.sum("n").over(Window.partitionBy("stratum").orderBy("draw", "chosen")) - F.col("n")
     chosen = near.groupBy("stratum", "draw", "chosen").agg(F.count("*").alias("n")) \
-        .withColumn("open", rows - before).where("open > 0").select("stratum", "chosen", "open")
-    found = df.select(F.struct("*").alias("row"), F.col(key).alias("key"), group.alias("of")) \
-        .join(F.broadcast(chosen), F.col("key").eqNullSafe(F.col("chosen")) & F.col("of").eqNullSafe(F.col("stratum")))
-    place = F.row_number().over(Window.partitionBy("of", "key").orderBy(F.xxhash64("row")))
-    return found.withColumn("place", place).where((F.col("place") <= rows) & (F.col("place") <= F.col("open"))) \
-        .select("row.*")
+        .withColumn("before", before).where(F.col("before") < rows).select("chosen").distinct()
+    found = df.join(F.broadcast(chosen), F.col(key) == F.col("chosen"), "left_semi")
+    order = Window.partitionBy(group).orderBy(_draw(F.col(key)), F.xxhash64(*df.columns))
+    return found.select(F.struct("*").alias("row"), F.row_number().over(order).alias("place")) \
+        .where(F.col("place") <= rows).select("row.*")
