@@ -1,12 +1,14 @@
-"""Counting the capture groups of a Java-syntax regular expression.
+"""What a Java-syntax regular expression tells without running it: how many
+groups it captures, and a text that every match holds.
 
-Spark compiles catalog regexes on the JVM; the only thing it cannot tell us
-without running a match is how many capturing groups a pattern has.  The
-catalog is small and bounded, so this runs as a vectorised UDF over it.
+Spark runs catalog regexes on the JVM.  The catalog is small and bounded, so
+these functions run as vectorised UDFs over it.
 """
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,3 +65,27 @@ def count_groups(pattern: str | None) -> int | None:
 @F.pandas_udf(T.IntegerType())
 def group_count(patterns: pd.Series) -> pd.Series:
     return patterns.map(count_groups).astype("Int32")
+
+
+def required_text(pattern: str | None) -> str:
+    """The longest text found that is part of every match, or an empty one.
+
+    A line without it needs no regex search.  Only plain characters outside
+    groups, classes and optional parts count; patterns with alternatives, flags or
+    numbered characters have no such text.
+    """
+    if pattern is None or re.search(r"\\[xucpPkNQ0-9]|\(\?[a-zA-Z-]|\[[^\]]*\[", pattern):
+        return ""
+    rest = re.sub(r"\\.", "\0", pattern, flags=re.S)
+    rest = re.sub(r"\[\^?\]?[^\]]*\]", "\0", rest)
+    while rest != (rest := re.sub(r"\([^()]*\)", "\0", rest)):
+        pass
+    if re.search(r"[()|\[\]]", rest):
+        return ""
+    rest = re.sub(r".(?:[*?]|\{[^}]*\})[+?]?", "\0", rest, flags=re.S)
+    return max(re.split(r"[\0.^$+]", rest), key=len)
+
+
+@F.pandas_udf(T.StringType())
+def needed_text(patterns: pd.Series) -> pd.Series:
+    return patterns.map(required_text)

@@ -5,20 +5,20 @@ A definition's ``pattern_schema`` is JSON ``{"regex": ..., "keys": [...],
 finds a match, in a file the definition applies to, gives one record:
 ``keyN`` is the Nth key and ``valN`` capture group N of the first match.
 
-Extraction runs per (file, definition) row: the definition is broadcast, the
-file's lines are split and filtered with higher-order functions, and the
-surviving lines are exploded with their position, which numbers the records
-of each file and definition without a window or a shuffle.
+The definitions are broadcast.  A file's lines are split once and filtered for
+each definition with higher-order functions; the surviving lines are exploded with
+their position, which numbers the records of each file and definition without a
+window or a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bundlescope.functions.columns import path_contains
-from bundlescope.functions.regex import group_count
+from bundlescope.functions.regex import group_count, needed_text
 from bundlescope.functions.text import decoded_text, is_decodable, split_lines
 from bundlescope.operators.joins import small_side
 from bundlescope.sources.catalogs import PATTERN_COLUMNS
@@ -39,6 +39,9 @@ _COMPILES = "try_reflect('java.util.regex.Pattern', 'compile', {})"
 #: Columns of extracted records: the result shape and where each was found.
 RECORD_COLUMNS = [*RESULT_SCHEMA.names, "run_key", "path", "row_index"]
 
+#: Which definition a record comes from.
+DEFINITION = "definition_id"
+
 
 def conform(df: DataFrame, schema: T.StructType = RESULT_SCHEMA) -> DataFrame:
     """Fit ``df`` to ``schema``: present columns cast, missing ones null,
@@ -109,51 +112,67 @@ def usable_definitions(catalog: DataFrame) -> DataFrame:
     return parsed_definitions(catalog).where(enabled & ok)
 
 
+def definitions(catalog: DataFrame) -> DataFrame:
+    """The usable global definitions, each with a ``definition_id`` that stays the
+    same as long as the definition does."""
+    identity = F.md5(F.to_json(F.struct(*PATTERN_COLUMNS)).cast("binary"))
+    return usable_definitions(catalog).where(F.col("pattern_level") == "Global") \
+        .withColumn(DEFINITION, identity)
+
+
 def extract_records(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Records from member ``files`` (with content and run tags).
 
     Output: the 32 result columns with ``pattern_seq_id`` as bigint, then
-    ``run_key``, ``path``, ``row_index``.
+    ``run_key``, ``path``, ``row_index`` and ``definition_id``.
+    """
+    return apply_definitions(files, definitions(catalog))
+
+
+def apply_definitions(files: DataFrame, defs: DataFrame) -> DataFrame:
+    """:func:`extract_records` for chosen rows of :func:`definitions`.
+
+    A file's lines are split once for all definitions that apply to it.  One
+    definition after the other goes over them, so that its regex is compiled
+    once, and only lines that hold its required text are searched.
     """
-    side = files.select("run_key", "path", "product", "content", "username", "upload_time",
-                        "log_bundle", F.col("folder_name").alias("file_folder"),
-                        F.col("file_name").alias("file_file"))
-    matched = _match_definitions(side, usable_definitions(catalog))
+    by_product = small_side(defs.withColumn("needed", needed_text("regex")).groupBy(
+        F.col("product").alias("pattern_product")).agg(F.collect_list(F.struct(
+            "pattern_name", "rel_version", F.col("folder").alias("needle"),
+            F.col("file_name").alias("schema_file_name"), "regex", "keys", "time_regex", "time_groups",
+            "needed", DEFINITION)).alias("_defs")))
+    applying = F.filter("_defs", lambda d: path_contains(F.col("path"), d["needle"])
+                        & path_contains(F.col("path"), d["schema_file_name"]))
+    matched = files.select("run_key", "path", "product", "content", "username", "upload_time", "log_bundle",
+                           F.col("folder_name").alias("folder"), "file_name") \
+        .join(by_product, F.col("product") == F.col("pattern_product")) \
+        .withColumn("_defs", applying).where(F.size("_defs") > 0)
     lines = F.when(is_decodable("content"), split_lines(decoded_text("content")))
-    hits = F.expr(
-        "filter(transform(_lines, (l, i) -> named_struct('row_index', cast(i + 1 as bigint), "
-        "'log_text', l)), s -> regexp_instr(s.log_text, regex) > 0)")
-    exploded = matched.withColumn("_lines", lines).select(
-        "*", F.posexplode(hits).alias("_pos", "_hit")).drop("_lines", "content")
+    numbered = F.transform(lines, lambda text, i: F.struct((i + 1).cast("bigint").alias("row_index"),
+                                                           text.alias("log_text")))
+
+    def hits(lines: Column, d: Column) -> Column:
+        return F.filter(lines, lambda line: F.contains(line["log_text"], d["needed"])
+                        & (F.regexp_instr(line["log_text"], d["regex"]) > 0))
+
+    # The lines are the one element of an array, so that they are computed once.
+    found = F.transform(F.array(numbered), lambda lines: F.transform(
+        "_defs", lambda d: F.struct(d.alias("d"), hits(lines, d).alias("hits"))))
+    exploded = matched.select("*", F.inline(F.get(found, F.lit(0)))).drop("_defs", "content") \
+        .select("*", F.posexplode("hits").alias("_pos", "_hit")).select("*", "d.*", "_hit.*")
     values = [F.when(F.size("keys") >= i,
-                     F.nullif(F.expr(f"regexp_extract(_hit.log_text, regex, {i})"), F.lit("")))
+                     F.nullif(F.expr(f"regexp_extract(log_text, regex, {i})"), F.lit("")))
               for i in range(1, MAX_KEYS + 1)]
     key_cols = [F.try_element_at(F.col("keys"), F.lit(i)) for i in range(1, MAX_KEYS + 1)]
     date_time = F.when(
-        (F.col("time_groups") >= 1) & F.expr("regexp_instr(_hit.log_text, time_regex) > 0"),
-        F.nullif(F.expr("regexp_extract(_hit.log_text, time_regex, 1)"), F.lit("")))
-    row_index = F.col("_hit.row_index")
-    unique_key = F.md5(F.concat_ws("###", F.col("path"), F.col("pattern_name"),
-                                   row_index.cast("string")))
+        (F.col("time_groups") >= 1) & F.expr("regexp_instr(log_text, time_regex) > 0"),
+        F.nullif(F.expr("regexp_extract(log_text, time_regex, 1)"), F.lit("")))
+    unique_key = F.md5(F.concat_ws("###", "path", "pattern_name", F.col("row_index").cast("string")))
     return exploded.select(
-        "rel_version", F.col("file_folder").alias("folder"), F.col("file_file").alias("file_name"),
-        "pattern_name", "product", "username", "log_bundle",
+        "rel_version", "folder", "file_name", "pattern_name", "product", "username", "log_bundle",
         F.col("upload_time").alias("index_timestamp"),
         (F.col("_pos") + 1).cast("bigint").alias("pattern_seq_id"),
-        unique_key.alias("unique_pattern_key"),
-        F.col("schema_file_name"), date_time.alias("date_time"),
+        unique_key.alias("unique_pattern_key"), "schema_file_name", date_time.alias("date_time"),
         *[k.alias(f"key{i}") for i, k in enumerate(key_cols, 1)],
         *[v.alias(f"val{i}") for i, v in enumerate(values, 1)],
-        "run_key", "path", row_index.alias("row_index"))
-
-
-def _match_definitions(side: DataFrame, defs: DataFrame) -> DataFrame:
-    """Join files to usable definitions by the catalog match rule."""
-    pats = small_side(defs.where(F.col("pattern_level") == "Global").select(
-        F.col("product").alias("pattern_product"), "pattern_name", "rel_version",
-        F.col("folder").alias("needle_folder"), F.col("file_name").alias("schema_file_name"),
-        "regex", "keys", "time_regex", "time_groups"))
-    cond = ((side["product"] == pats["pattern_product"])
-            & path_contains(side["path"], pats["needle_folder"])
-            & path_contains(side["path"], pats["schema_file_name"]))
-    return side.join(pats, cond, "inner").drop("pattern_product", "needle_folder")
+        "run_key", "path", "row_index", DEFINITION)

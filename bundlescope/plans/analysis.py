@@ -71,7 +71,7 @@ def path_contains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pattern_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 35 record columns (the 32 result columns, run_key, path, row_index)."""
     return po.extract_records(member_files(spark, tables_dir),
-                              catalogs.read_pattern_catalog(spark, tables_dir))
+                              catalogs.read_pattern_catalog(spark, tables_dir)).select(*po.RECORD_COLUMNS)
 
 
 def pattern_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,8 +41,12 @@ class Staged:
 
 def stage(spark: SparkSession, tables_dir: str) -> Staged:
     """Unpack every run's archives once and stage the rows in shared storage."""
-    requests = tables.upload_requests(spark, tables_dir)
-    archives = tables.bundle_archives(spark, tables_dir)
+    return stage_uploads(tables.upload_requests(spark, tables_dir), tables.bundle_archives(spark, tables_dir))
+
+
+def stage_uploads(requests: DataFrame, archives: DataFrame) -> Staged:
+    """:func:`stage` for given requests and archives."""
+    spark = requests.sparkSession
     entries = fo.run_entries(requests, archives, keep_content=True)
     folder = scratch_dir(spark, "entries")
     entries.write.mode("overwrite").parquet(folder)
@@ -52,7 +56,7 @@ def stage(spark: SparkSession, tables_dir: str) -> Staged:
 
 
 def write_ingest(store: st.Store, staged: Staged) -> None:
-    store.replace_runs(st.RAW_TABLE, lo.raw_log_lines(staged.files), staged.run_table)
+    store.replace_runs(st.RAW_TABLE, lo.raw_log_lines(staged.files), staged.run_table, large_runs=True)
     store.replace_runs(st.STATUS_TABLE, fo.file_status(staged.files), staged.run_table)
     store.replace_runs(st.BUNDLE_STATUS_TABLE, fo.bundle_status(staged.run_table, staged.entries),
                        staged.run_table)
@@ -83,24 +87,26 @@ def bundle_analysis(spark: SparkSession, tables_dir: str, store: st.Store | None
         .select("run_key", "path", "pattern_name", "total_rows")
 
 
-def write_records(spark: SparkSession, tables_dir: str, store: st.Store, staged: Staged) -> None:
-    catalog = catalogs.read_pattern_catalog(spark, tables_dir)
+def write_records(store: st.Store, staged: Staged, catalog: DataFrame) -> None:
+    """Store the records of all staged files, the problems of the catalog, and the
+    definitions that were applied."""
     store.overwrite(VALIDATION_REPORT,
                     po.catalog_problems(catalog).where(F.col("problem").isNotNull()))
     store.replace_runs(st.PATTERN_TABLE, po.extract_records(staged.files, catalog),
-                       staged.run_table)
+                       staged.run_table, large_runs=True)
+    store.overwrite(st.DEFINITIONS_TABLE, po.definitions(catalog))
 
 
 def pattern_extract(spark: SparkSession, tables_dir: str, store: st.Store | None = None) -> DataFrame:
     """Extract records of every run; returns the stored records."""
     store = store or st.default_store(spark)
     staged = stage(spark, tables_dir)
-    write_records(spark, tables_dir, store, staged)
+    write_records(store, staged, catalogs.read_pattern_catalog(spark, tables_dir))
     return store.read_runs(st.PATTERN_TABLE, staged.run_table).select(*po.RECORD_COLUMNS)
 
 
 def write_rules(spark: SparkSession, tables_dir: str, store: st.Store, staged: Staged) -> None:
-    write_records(spark, tables_dir, store, staged)
+    write_records(store, staged, catalogs.read_pattern_catalog(spark, tables_dir))
     records = store.read_runs(st.PATTERN_TABLE, staged.run_table)
     results = rlo.evaluate(staged.run_table, records, catalogs.read_rule_catalog(spark, tables_dir))
     store.replace_runs(st.RULE_TABLE, results.select(*rlo.RESULT_COLUMNS), staged.run_table)

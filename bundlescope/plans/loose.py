@@ -40,7 +40,7 @@ def loose_tree_ingest(spark: SparkSession, tables_dir: str,
     store = store or st.default_store(spark)
     tree = loose_tree(tables.loose_files(spark, tables_dir))
     run_table = tree.select("run_key").distinct()
-    store.replace_runs(st.RAW_TABLE, lo.raw_log_lines(tree), run_table, "loose")
+    store.replace_runs(st.RAW_TABLE, lo.raw_log_lines(tree), run_table, "loose", large_runs=True)
     store.replace_runs(st.STATUS_TABLE, fo.file_status(tree), run_table, "loose")
     return store.read_runs(st.RAW_TABLE, run_table, "loose").select(*lo.RAW_COLUMNS)
 

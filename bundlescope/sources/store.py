@@ -34,6 +34,10 @@ MATCH_TABLE = "log_file_match_database"
 RULE_SUMMARY_TABLE = "log_rule_summary_database"
 PATTERN_CONFIG_TABLE = "config_patterns"
 RULE_CONFIG_TABLE = "config_rules"
+DEFINITIONS_TABLE = "applied_pattern_definitions"
+
+#: Runs that are looked up by their folders at most.
+PRUNED_RUNS = 1000
 
 STORE_ROOT_CONF = "bundlescope.store.root"
 
@@ -65,12 +69,11 @@ class Store:
         """Read a table back, or only what one ``origin`` has stored; ``run_key``
         is always text, markers are dropped."""
         reader = self.spark.read.format(self.fmt).options(**self.options)
-        if schema is None:
-            inferred = reader.load(self.path(table)).schema
-            schema = T.StructType([
-                T.StructField(f.name, T.StringType(), True) if f.name == RUN_KEY else f
-                for f in inferred.fields])
-        df = reader.schema(schema).load(self.path(table))
+        df = (reader.schema(schema) if schema else reader).load(self.path(table))
+        if schema is None and dict(df.dtypes).get(RUN_KEY, "string") != "string":
+            fields = [T.StructField(f.name, T.StringType(), True) if f.name == RUN_KEY else f
+                      for f in df.schema.fields]
+            df = reader.schema(T.StructType(fields)).load(self.path(table))
         if CLEARED in df.columns:
             df = df.where(~F.col(CLEARED)).drop(CLEARED)
         if origin is not None:
@@ -78,9 +81,14 @@ class Store:
         return df.drop(ORIGIN)
 
     def read_runs(self, table: str, runs: DataFrame, origin: str | None = "archive") -> DataFrame:
-        """What ``origin`` has stored for the given runs; None reads all origins."""
+        """What ``origin`` has stored for the given runs; None reads all origins.
+        Of up to PRUNED_RUNS runs, only their own folders are read."""
         keys = runs.select(RUN_KEY).distinct()
-        return self.read(table, origin=origin).join(keys, RUN_KEY, "left_semi")
+        stored = self.read(table, origin=origin)
+        few = keys.take(PRUNED_RUNS + 1)
+        if len(few) <= PRUNED_RUNS:
+            return stored.where(F.col(RUN_KEY).isin([r[0] for r in few]))
+        return stored.join(keys, RUN_KEY, "left_semi")
 
     def _writer(self, df: DataFrame, mode: str):
         return df.write.format(self.fmt).options(**self.options).mode(mode)
@@ -101,14 +109,22 @@ class Store:
         return "Done"
 
     def replace_runs(self, table: str, df: DataFrame, runs: DataFrame | None = None,
-                     origin: str = "archive") -> str:
+                     origin: str = "archive", large_runs: bool = False) -> str:
         """Replace what ``origin`` has stored for every run in ``df`` and in
         ``runs``; other runs, and rows of the same runs from another origin,
-        stay untouched.  One write does it all."""
+        stay untouched.  One write does it all.
+
+        The rows of a run and its marker meet in one task, so a run is one file.
+        With ``large_runs`` (tables of lines or records) Spark splits runs that
+        are too large for a task over several."""
         rows = df.withColumn(CLEARED, F.lit(False))
         if runs is not None:
             rows = rows.unionByName(runs.select(RUN_KEY).distinct().withColumn(CLEARED, F.lit(True)),
                                     allowMissingColumns=True)
+        if large_runs:
+            rows = rows.hint("rebalance", RUN_KEY)
+        else:
+            rows = rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), RUN_KEY)
         (self._writer(rows.withColumn(ORIGIN, F.lit(origin)), "overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(RUN_KEY, ORIGIN)

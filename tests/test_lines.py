@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from bundlescope.functions.text import decoded_text, is_decodable, split_lines
+from bundlescope.operators import numbering
 from bundlescope.operators.files import line_count
 from bundlescope.operators.lines import explode_lines
+from bundlescope.sources.textfiles import numbered_lines
 
 CASES = [
     (b"", []),
@@ -99,3 +101,23 @@ def test_long_and_random_lines(spark):
         have = [t for _, t in sorted(got.get(f"p{i}", []))]
         assert have == want
         assert [n for n, _ in sorted(got.get(f"p{i}", []))] == list(range(1, len(want) + 1))
+
+
+def test_large_logs_keep_all_lines_when_files_are_cut_anew(spark, tmp_path, monkeypatch):
+    (tmp_path / "product=a").mkdir()
+    (tmp_path / "product=a" / "x.log").write_text("".join(f"line {i}\n" for i in range(50_000)))
+    sizes = "spark.sql.files.maxPartitionBytes"
+
+    def recut(df):
+        spark.conf.set(sizes, "70000")
+        return df
+
+    monkeypatch.setattr(numbering, "small_side", recut)
+    before = spark.conf.get(sizes)
+    try:
+        spark.conf.set(sizes, "200000")
+        got = numbered_lines(spark, str(tmp_path), "product").collect()
+    finally:
+        spark.conf.set(sizes, before)
+    assert {(r.line_no, r.line) for r in got} == {(i + 1, f"line {i}") for i in range(50_000)}
+    assert len(got) == 50_000

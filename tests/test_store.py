@@ -28,6 +28,18 @@ def test_replace_runs_and_clear(spark):
     assert got == [("B", "B/x"), ("C", "C/z")]
 
 
+def test_a_run_is_one_file_unless_it_is_large(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    rows = spark.range(0, 4000, 1, 8).selectExpr("concat('r', id % 20) run_key", "concat('p', id) path", "id n")
+    runs = spark.createDataFrame([("r0",), ("empty",)], "run_key string")
+    for table, large in (("status", False), ("lines", True)):
+        store.replace_runs(table, rows, runs, large_runs=large)
+        files = [*tmp_path.glob(f"{table}/run_key=*/*/*.parquet")]
+        assert len(files) == 21 == len({f.parent for f in files})
+        assert store.read(table).count() == 4000
+        assert {r.n for r in store.read_runs(table, runs).collect()} == set(range(0, 4000, 20))
+
+
 def test_run_keys_stay_text(spark):
     store = Store(spark, scratch_dir(spark, "store-text"))
     df = _rows(spark, [("007", "007/a", 1), ("u###t@1###P###b", "x", 2)])
