@@ -120,16 +120,17 @@ def definitions(catalog: DataFrame) -> DataFrame:
         .withColumn(DEFINITION, identity)
 
 
-def extract_records(files: DataFrame, catalog: DataFrame) -> DataFrame:
+def extract_records(files: DataFrame, catalog: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Records from member ``files`` (with content and run tags).
 
     Output: the 32 result columns with ``pattern_seq_id`` as bigint, then
-    ``run_key``, ``path``, ``row_index`` and ``definition_id``.
+    ``run_key``, ``path``, ``row_index``, ``definition_id`` and the columns of
+    ``files`` to ``keep``.
     """
-    return apply_definitions(files, definitions(catalog))
+    return apply_definitions(files, definitions(catalog), keep)
 
 
-def apply_definitions(files: DataFrame, defs: DataFrame) -> DataFrame:
+def apply_definitions(files: DataFrame, defs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """:func:`extract_records` for chosen rows of :func:`definitions`.
 
     A file's lines are split once for all definitions that apply to it.  One
@@ -144,7 +145,7 @@ def apply_definitions(files: DataFrame, defs: DataFrame) -> DataFrame:
     applying = F.filter("_defs", lambda d: path_contains(F.col("path"), d["needle"])
                         & path_contains(F.col("path"), d["schema_file_name"]))
     matched = files.select("run_key", "path", "product", "content", "username", "upload_time", "log_bundle",
-                           F.col("folder_name").alias("folder"), "file_name") \
+                           F.col("folder_name").alias("folder"), "file_name", *(keep or [])) \
         .join(by_product, F.col("product") == F.col("pattern_product")) \
         .withColumn("_defs", applying).where(F.size("_defs") > 0)
     lines = F.when(is_decodable("content"), split_lines(decoded_text("content")))
@@ -175,4 +176,4 @@ def apply_definitions(files: DataFrame, defs: DataFrame) -> DataFrame:
         unique_key.alias("unique_pattern_key"), "schema_file_name", date_time.alias("date_time"),
         *[k.alias(f"key{i}") for i, k in enumerate(key_cols, 1)],
         *[v.alias(f"val{i}") for i, v in enumerate(values, 1)],
-        "run_key", "path", "row_index", DEFINITION)
+        "run_key", "path", "row_index", DEFINITION, *(keep or []))
