@@ -1,15 +1,14 @@
-"""Nearest neighbours with balanced posting lists.
-
-Centroids split the space into lists of about equal size.  Each vector joins the
-list of the nearest centroid that it finds in an in-memory neighbour graph.  The
-sample that the centroids are fitted on already holds neighbours of each query;
-the k-th of them limits how far the final ones can be.  A query reads every list
-that reaches within this limit, however many these are, so no neighbour is
-missed.  Within a list, distances are exact.
-
-Only the centroids, at most MAX_LISTS of them, and the sample are held by every
-task.  Lists are spread over the cluster, and a list with very many vectors is
-cut into parts that are searched in different tasks.
+"""Approximate nearest neighbours with balanced posting lists.
+
+Centroids split the space into lists of about equal size.  A vector near a
+border goes into every list whose centroid is almost as close as the nearest
+one.  A query looks for its nearest centroids in an in-memory neighbour graph
+and reads all lists whose centroid is not much farther than the closest, however
+many these are; within a list, distances are exact.
+
+Only the centroids, at most MAX_LISTS of them, are held by every task.  Lists
+are spread over the cluster, and a list with very many vectors is cut into
+parts that are searched in different tasks.
 """
 
 from __future__ import annotations
@@ -30,8 +29,12 @@ MAX_LISTS = 4_096
 #: Vectors of one list that are searched in one task at most.
 PART_ROWS = 4_000
 GRAPH_DEGREE = 24
-#: Centroids that the graph search of a vector's list keeps in its front.
-FRONT = 4
+#: A vector joins lists up to this many times as far as its nearest centroid.
+BORDER_RATIO = 1.02
+#: A query reads lists up to this many times as far as its nearest centroid.
+SEARCH_RATIO = 1.25
+#: Centroids that a graph search keeps in its front at first.
+FRONT = 8
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -108,62 +111,34 @@ class CentroidGraph:
             opened = np.hstack([opened, ~np.isfinite(distance)])
 
 
+    def within(self, queries: np.ndarray, ratio: float) -> list[np.ndarray]:
+        """The centroids up to ``ratio`` times as far from each query as its nearest
+        one.  The front of the search grows for queries that have more."""
+        found: list[np.ndarray] = [np.zeros(0, np.int32)] * len(queries)
+        rows, width = np.arange(len(queries)), FRONT
+        while len(rows):
+            near, far = self.search(queries[rows], width)
+            inside = far <= far[:, :1] * ratio + 1e-12
+            whole = ~inside[:, -1] | (width >= len(self.centroids))
+            for row, own, take in zip(rows[whole], near[whole], inside[whole]):
+                found[row] = own[take].astype(np.int32)
+            rows, width = rows[~whole], 4 * width
+        return found
+
+
 def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
-def _own_list(graph: CentroidGraph, size: int):
-    """The list that each vector joins, and how far it is from its centroid."""
-    kind = pa.struct([("list", pa.int32()), ("far", pa.float64())])
-
+def _lists(graph: CentroidGraph, size: int, ratio: float):
+    """The lists of each vector: those up to ratio times as far as the nearest."""
     def of(vectors: pa.Array) -> pa.Array:
-        lists, far = [np.zeros(0, np.int32)], [np.zeros(0)]
+        rows = []
         for at in range(0, len(vectors), 1024):
-            found, distance = graph.search(_matrix(vectors.slice(at, 1024), size), FRONT)
-            lists.append(found[:, 0].astype(np.int32))
-            far.append(distance[:, 0])
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(lists)), pa.array(np.concatenate(far))],
-                                          fields=list(kind))
-
-    return F.arrow_udf(of, "struct<list int, far double>")
-
-
-def _limits(ids: np.ndarray, rows: np.ndarray, own: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-    """The distance of each query to the k-th nearest of some vectors with
-    different ids, leaving out its own; infinite if there are fewer."""
-    if len(ids) <= k:
-        return np.full(len(queries), np.inf)
-    far = _distances(queries, rows)
-    far[own[:, None] == ids] = np.inf
-    best = np.argpartition(far, k - 1, axis=1)[:, :k]
-    exact = np.sqrt(((rows[best] - queries[:, None]) ** 2).sum(2)).max(1)
-    return exact * (1 + 1e-9)  # rounding must not lose the k-th
-
-
-def lists_within(centroids: np.ndarray, reach: np.ndarray, queries: np.ndarray, limits: np.ndarray
-                 ) -> list[np.ndarray]:
-    """The lists that can hold a vector within each query's limit; ``reach`` is
-    the distance of a list's farthest vector from its centroid."""
-    far = np.sqrt(_distances(queries, centroids))
-    # The distances are rounded in proportion to the vectors' lengths.
-    slack = 1e-6 * (np.linalg.norm(queries, axis=1)[:, None] + np.linalg.norm(centroids, axis=1))
-    return [np.flatnonzero(row).astype(np.int32) for row in far <= limits[:, None] + reach + slack]
-
-
-def _asked_lists(centroids: np.ndarray, reach: np.ndarray, ids: np.ndarray, rows: np.ndarray, size: int,
-                 k: int):
-    kind = pa.struct([("limit", pa.float64()), ("lists", pa.list_(pa.int32()))])
-
-    def of(own: pa.Array, vectors: pa.Array) -> pa.Array:
-        limits, lists = [np.zeros(0)], []
-        for at in range(0, len(own), 256):
-            queries = _matrix(vectors.slice(at, 256), size)
-            limits.append(_limits(ids, rows, own.slice(at, 256).to_numpy(), queries, k))
-            lists += lists_within(centroids, reach, queries, limits[-1])
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(limits)),
-                                           pa.array(lists, pa.list_(pa.int32()))], fields=list(kind))
+            rows += graph.within(_matrix(vectors.slice(at, 1024), size), ratio)
+        return pa.array(rows, pa.list_(pa.int32()))
 
-    return F.arrow_udf(of, "struct<limit double, lists array<int>>")
+    return F.arrow_udf(of, "array<int>")
 
 
 def _search(size: int, k: int):
@@ -174,13 +149,13 @@ def _search(size: int, k: int):
             order = np.argsort(ids, kind="stable")
             ids, rows = ids[order], _matrix(vectors["vector"].combine_chunks(), size)[order]
             own, asked = queries["id"].to_numpy(), _matrix(queries["vector"].combine_chunks(), size)
-            for query, vector, limit in zip(own, asked, queries["limit"].to_numpy()):
+            for query, vector in zip(own, asked):
                 far = np.sqrt(((rows - vector) ** 2).sum(1))
                 again = (ids[1:] == ids[:-1]) & (far[1:] == far[:-1])
                 far[1:][again] = np.inf
                 far[ids == query] = np.inf
                 best = np.argsort(far, kind="stable")[:k]
-                best = best[np.isfinite(far[best]) & (far[best] <= limit)]
+                best = best[np.isfinite(far[best])]
                 out.append((np.full(len(best), query), ids[best], far[best]))
         parts = list(zip(*out)) or [[np.zeros(0, np.int64)]] * 2 + [[np.zeros(0)]]
         return pa.table([np.concatenate(p) for p in parts], ["query_id", "id", "score"])
@@ -196,7 +171,7 @@ def _usable(vector: Column) -> Column:
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id",
                        vector: str = "embedding") -> DataFrame:
     """query_id, rank (from 1), key and score (Euclidean distance in double
-    precision) of the k nearest vectors of each query, nearest first and
+    precision) of the k nearest vectors found for each query, nearest first and
     ties by smaller key.
 
     Rows with a query's own key are no candidates for it.  Vectors that are
@@ -217,29 +192,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, key:
     size, total = sizes[0]["size"], sizes[0]["count"]
     usable = usable.where(F.size("vector") == size)
     sample = bounded_sample(usable, "id", TRAIN_VECTORS).toArrow()
-    sampled = _matrix(sample["vector"].combine_chunks(), size)
-    fitted = np.unique(sampled, axis=0)
-    ids, first = np.unique(sample["id"].to_numpy(), return_index=True)
+    fitted = np.unique(_matrix(sample["vector"].combine_chunks(), size), axis=0)
     lists = int(np.clip(-(-total // LIST_SIZE), 1, MAX_LISTS))
     graph = CentroidGraph.build(balanced_centroids(fitted, lists))
 
-    # Written once, so that every vector stays in the list whose reach it counts for.
-    stored = usable.select("id", "vector", _own_list(graph, size)(F.col("vector")).alias("own")) \
-        .select("id", "vector", "own.*").checkpoint()
+    stored = usable.select("id", "vector", F.explode(
+        _lists(graph, size, BORDER_RATIO)(F.col("vector"))).alias("list")).checkpoint()
     # One row for each list, of which there are at most MAX_LISTS.
     parts = F.broadcast(stored.groupBy("list").agg(
-        F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"), F.max("far").alias("reach")).checkpoint())
-    reach = np.full(len(graph.centroids), -np.inf)
-    for row in parts.collect():
-        reach[row["list"]] = row["reach"]
+        F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")).checkpoint())
     stored = stored.join(parts, "list") \
         .select("id", "vector", "list", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"))
-    lists_of = _asked_lists(graph.centroids, reach, ids, sampled[first], size, k)
     asked = rows(queries).where(F.size("vector") == size) \
-        .withColumn("asked", lists_of(F.col("id"), F.col("vector"))) \
-        .select("id", "vector", "asked.limit", F.explode("asked.lists").alias("list")) \
+        .withColumn("list", F.explode(_lists(graph, size, SEARCH_RATIO)(F.col("vector")))) \
         .join(parts, "list") \
-        .select("id", "vector", "limit", "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        .select("id", "vector", "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     found = asked.groupBy("list", "part").cogroup(stored.groupBy("list", "part")) \
         .applyInArrow(_search(size, k), "query_id bigint, id bigint, score double").distinct()
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))

@@ -174,6 +174,20 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest_neighbours(df.where("vec_id > 699"), df).count() <= 1
 
 
+def test_neighbours_in_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 10)
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(300, 16))
+    vectors = np.repeat(centres, 40, axis=0) + rng.normal(size=(12_000, 16)) / 8
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest_neighbours(df, df.where("vec_id % 100 = 0")).toPandas()
+    best = {q: set(np.argsort(((vectors - vectors[q]) ** 2).sum(1))[1:11]) for q in range(0, 12_000, 100)}
+    assert sum(v in best[q] for q, v in zip(got.query_id, got.vec_id)) >= 0.9 * 1200
+    graph = neighbours.CentroidGraph.build(neighbours.balanced_centroids(vectors, 1200))
+    read = graph.within(vectors[::100], neighbours.SEARCH_RATIO)
+    assert np.mean([len(r) for r in read]) < 60  # of 1200 lists
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     got = queries.document_quality(spark, os.path.join(data_dir, "sf0.01"))
     labels = spark.read.parquet(os.path.join(data_dir, "sf0.01", "labels.parquet"))
