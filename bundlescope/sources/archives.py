@@ -1,7 +1,6 @@
 """Unpacking zip archives on executors.
 
-Spark has no zip reader (a zip cannot be split, and its directory sits at the
-end), so this is the one place where Python runs per row: ``mapInArrow``
+Spark has no zip reader, so this is the one place where Python runs per row: ``mapInArrow``
 receives batches of ``(path, content)`` rows and yields, for each archive, one
 ``archive`` summary row and, when the archive is readable whole, one ``file``
 row per member.  Everything downstream (line splitting, joins, aggregation) is
@@ -34,7 +33,8 @@ import hashlib
 import io
 import time
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -75,6 +75,15 @@ ENTRY_SCHEMA = T.StructType([
 ])
 
 
+#: The byte range of an archive whose members one task reads; None for all.
+Span = tuple[float, float] | None
+
+
+def _members(archive: zipfile.ZipFile, span: Span) -> list[zipfile.ZipInfo]:
+    """The directory entries whose data starts within ``span``."""
+    return [i for i in archive.infolist() if span is None or span[0] <= i.header_offset < span[1]]
+
+
 class _ArchiveScan:
     """What one walk over an archive and its nested archives found."""
 
@@ -107,10 +116,10 @@ class _ArchiveScan:
         if self.bodies is not None:
             self.bodies.append(b"".join(chunks))
 
-    def walk(self, data: bytes, prefix: str, level: int) -> None:
+    def walk(self, file: BinaryIO, prefix: str, level: int, span: Span = None) -> None:
         try:
-            archive = zipfile.ZipFile(io.BytesIO(data))
-            infos = archive.infolist()
+            archive = zipfile.ZipFile(file)
+            infos = _members(archive, span)
         except Exception as exc:
             self.issues.add(ISSUE_UNREADABLE)
             self.fail(f"archive {prefix or '/'}", exc)
@@ -145,30 +154,31 @@ class _ArchiveScan:
                     if digest in self.opened:
                         continue
                     self.opened.add(digest)
-                self.walk(body, prefix + name + "/", level + 1)
+                self.walk(io.BytesIO(body), prefix + name + "/", level + 1)
             else:
                 self.files.append((prefix + name, level, info.file_size, info.compress_size,
                                    read_ms))
 
 
-def _member_bodies(data: bytes) -> Iterator[bytes]:
+def _member_bodies(file: BinaryIO, span: Span = None) -> Iterator[bytes]:
     """The members of a readable archive one by one, in the order of the check."""
-    archive = zipfile.ZipFile(io.BytesIO(data))
-    for info in archive.infolist():
+    archive = zipfile.ZipFile(file)
+    for info in _members(archive, span):
         if info.filename.endswith("/"):
             continue
         body = archive.read(info)
         if info.filename.lower().endswith(".zip"):
-            yield from _member_bodies(body)
+            yield from _member_bodies(io.BytesIO(body))
         else:
             yield body
 
 
-def _entry_rows(path: str, data: bytes | None, keep_content: bool) -> Iterator[dict]:
-    """The summary row of an archive, then its member rows if it is readable."""
+def entry_rows(path: str, file: BinaryIO | None, keep_content: bool = True, span: Span = None) -> Iterator[dict]:
+    """The summary row of an archive (None: an empty file), then its member rows
+    if it is readable.  With a ``span``, both cover only the members in it."""
     scan = _ArchiveScan(keep_content)
-    if data:
-        scan.walk(data, "", 1)
+    if file is not None:
+        scan.walk(file, "", 1, span)
     else:
         scan.issues.add(ISSUE_UNREADABLE)
         scan.error = "unreadable archive: empty file"
@@ -188,7 +198,7 @@ def _entry_rows(path: str, data: bytes | None, keep_content: bool) -> Iterator[d
     if not keep_content:
         bodies = (None for _ in scan.files)
     else:
-        bodies = scan.bodies if scan.bodies is not None else _member_bodies(data)
+        bodies = scan.bodies if scan.bodies is not None else _member_bodies(file, span)
     for (name, depth, size, packed, read_ms), body in zip(scan.files, bodies):
         yield {"archive_path": path, "kind": KIND_FILE, "member": name, "depth": depth,
                "size": size, "compressed_size": packed, "read_ms": read_ms, "content": body,
@@ -200,13 +210,22 @@ _ARROW_TYPES = {T.StringType(): pa.string(), T.IntegerType(): pa.int32(), T.Long
                 T.ArrayType(T.StringType()): pa.list_(pa.string())}
 
 
-def _record_batch(rows: list[dict], archive: pa.RecordBatch, keep: list[str]) -> pa.RecordBatch:
-    """Entry rows of one archive with the columns kept from its own row."""
-    columns = [pa.array([r.get(f.name) for r in rows], _ARROW_TYPES[f.dataType])
-               for f in ENTRY_SCHEMA.fields]
-    same = pa.array([0] * len(rows), pa.int64())
-    columns += [archive.column(name).take(same) for name in keep]
-    return pa.RecordBatch.from_arrays(columns, names=[*ENTRY_SCHEMA.names, *keep])
+def entry_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    """Entry rows as record batches of about ``BATCH_BYTES``."""
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([r.get(f.name) for r in ready], _ARROW_TYPES[f.dataType]) for f in ENTRY_SCHEMA.fields],
+            names=ENTRY_SCHEMA.names)
+
+    ready, held = [], 0
+    for row in rows:
+        ready.append(row)
+        held += len(row.get("content") or b"")
+        if held >= BATCH_BYTES or len(ready) >= 1000:
+            yield batch()
+            ready, held = [], 0
+    if ready:
+        yield batch()
 
 
 def _unpack_batches(batches: Iterator[pa.RecordBatch], keep_content: bool,
@@ -214,24 +233,22 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch], keep_content: bool,
     for batch in batches:
         for i in range(batch.num_rows):
             archive = batch.slice(i, 1)
-            rows, held = [], 0
-            for row in _entry_rows(archive.column("path")[0].as_py(),
-                                   archive.column("content")[0].as_py(), keep_content):
-                rows.append(row)
-                held += len(row.get("content") or b"")
-                if held >= BATCH_BYTES or len(rows) >= 1000:
-                    yield _record_batch(rows, archive, keep)
-                    rows, held = [], 0
-            if rows:
-                yield _record_batch(rows, archive, keep)
+            data = archive.column("content")[0].as_py()
+            rows = entry_rows(archive.column("path")[0].as_py(), io.BytesIO(data) if data else None, keep_content)
+            for entries in entry_batches(rows):
+                same = pa.array([0] * entries.num_rows, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    entries.columns + [archive.column(name).take(same) for name in keep],
+                    names=[*ENTRY_SCHEMA.names, *keep])
 
 
 def unpack(archives: DataFrame, keep_content: bool = True, keep: list[str] | None = None) -> DataFrame:
     """Unpack ``archives`` (``path``, ``content``) into summary and member rows.
 
     Every row also carries the ``keep`` columns of its archive.  One archive is
-    handled by one task (a zip cannot be split); archives are spread over tasks
-    by the scan's own partitioning.  With ``keep_content=False`` every member is
+    handled by one task, which has all its bytes; archives are spread over tasks
+    by the scan's own partitioning.  :mod:`bundlescope.sources.folders` reads
+    archives of any size from files.  With ``keep_content=False`` every member is
     still read and checked, but its bytes are not carried further, for jobs that
     only need the listing.
     """

@@ -69,7 +69,7 @@ def _read_as(spark: SparkSession, path: str, fmt: str, columns: list[str]) -> Da
     """The known columns of a catalog file; min_hits is a number, the rest text."""
     types = {c: "bigint" if c == "min_hits" else "string" for c in columns}
     if fmt == "csv":
-        df = read_csv(spark, path)
+        df = read_csv(spark, path, multi_line=True)
     elif fmt == "json":  # null fields may be left out, so the columns are named here
         df = spark.read.schema(", ".join(f"{c} {t}" for c, t in types.items())) \
             .option("mode", "FAILFAST").json(path)

@@ -98,11 +98,12 @@ class Store:
         self._writer(df, "overwrite").save(self.path(table))
         return "Done"
 
-    def load_csv(self, table: str, csv_path: str) -> str:
+    def load_csv(self, table: str, csv_path: str, multi_line: bool = False) -> str:
         """Replace the whole table with the rows of a CSV file (all text);
-        the table written is always the one named.  Returns ``'Done'``."""
+        the table written is always the one named.  Returns ``'Done'``.
+        ``multi_line`` allows line breaks in quoted values, as in ``read_csv``."""
         from bundlescope.sources.csv import read_csv
-        return self.overwrite(table, read_csv(self.spark, csv_path))
+        return self.overwrite(table, read_csv(self.spark, csv_path, multi_line))
 
     def append(self, table: str, df: DataFrame) -> str:
         self._writer(df, "append").save(self.path(table))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +71,39 @@ def test_csv_round_trip(spark):
     assert got == dict(enumerate(values))
 
 
+@pytest.fixture
+def small_splits(spark):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_large_csv_is_read_by_many_tasks(spark, small_splits):
+    # Made-up values: every short text over characters that CSV or its escapes treat specially.
+    signs = ["\n", "\r", "\u0001", "\0", "n", "1", "_", " ", '"', ",", "\\"]
+    values = ["".join(t) for n in range(4) for t in itertools.product(signs, repeat=n)]
+    folder = scratch_dir(spark, "csv")
+    df = spark.createDataFrame(list(enumerate(values * 4)), "id bigint, v string")
+    csvio.write_csv(df.coalesce(1), folder)
+    back = csvio.read_csv(spark, folder)
+    assert back.rdd.getNumPartitions() > 3
+    assert {int(r.id): r.v for r in back.collect()} == dict(enumerate(values * 4))
+
+
+def test_csv_of_one_column(spark):
+    values = ["", " ", "\0", "\n", "\u0001_", "a"]
+    folder = scratch_dir(spark, "csv")
+    csvio.write_csv(spark.createDataFrame([(v,) for v in values], "v string"), folder)
+    assert sorted(r.v for r in csvio.read_csv(spark, folder).collect()) == sorted(values)
+
+
+def test_csv_of_other_programs(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('k,v\n1,"two\nlines"\n2,\n')
+    assert sorted(map(tuple, csvio.read_csv(spark, str(tmp_path / "x.csv"), multi_line=True).collect())) == [
+        ("1", "two\nlines"), ("2", None)]
+
+
 def test_load_csv_overwrites_named_table(spark):
     store = Store(spark, scratch_dir(spark, "store-csv"))
     a = scratch_dir(spark, "a")
