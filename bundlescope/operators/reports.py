@@ -196,8 +196,8 @@ def pattern_value_counts(records: DataFrame) -> DataFrame:
 def pattern_records_map(records: DataFrame) -> DataFrame:
     """Each record's slots as one map; a repeated key keeps its lowest slot."""
     keys = F.array(*[F.col(f"key{i}") for i in range(1, 11)])
-    firsts = F.filter(_slots(records), lambda s, i: s["k"].isNotNull()
-                      & ~F.array_contains(F.slice(keys, 1, i), s["k"]))
+    # array_position skips null keys, where array_contains would give null
+    firsts = F.filter(_slots(records), lambda s, i: F.array_position(keys, s["k"]) == i + 1)
     fields = F.map_from_entries(firsts)
     return records.select("run_key", "path", "row_index", "pattern_name", "schema_file_name",
                           fields.alias("fields"))
