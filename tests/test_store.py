@@ -42,6 +42,18 @@ def test_a_run_is_one_file_unless_it_is_large(spark, tmp_path):
         assert {r.n for r in store.read_runs(table, runs).collect()} == set(range(0, 4000, 20))
 
 
+def test_short_results_of_many_runs_share_files(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    first = _rows(spark, [(f"r{i}", "p", i) for i in range(30)])
+    store.put_runs("t", first, first)
+    assert len([*tmp_path.glob("t/**/*.parquet")]) < 8
+    store.put_runs("t", _rows(spark, [("r1", "q", -1), ("r1", "q", -1)]), spark.createDataFrame([("r2",)], "run_key string"))
+    store.put_runs("t", _rows(spark, [("r3", "loose", 0)]), origin="loose")
+    got = sorted((r.run_key, r.path, r.n) for r in store.read("t").collect())
+    assert got == sorted([(f"r{i}", "p", i) for i in range(30) if i not in (1, 2)]
+                         + [("r1", "q", -1)] * 2 + [("r3", "loose", 0)])
+
+
 def test_run_keys_stay_text(spark):
     store = Store(spark, scratch_dir(spark, "store-text"))
     df = _rows(spark, [("007", "007/a", 1), ("u###t@1###P###b", "x", 2)])
