@@ -32,6 +32,19 @@ def test_archive_and_loose_lines_live_side_by_side(spark, data_dir, tmp_path, fi
     assert _rows(store.read(st.RAW_TABLE)) == _rows(want)
 
 
+def test_bundle_status_and_matches_take_few_files(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    store = st.Store(spark, str(tmp_path))
+    for _ in range(2):
+        matches = jobs.bundle_analysis(spark, folder, store)
+        assert sorted(matches.select("run_key", "path", "pattern_name").collect()) == sorted(
+            analysis.file_pattern_match(spark, folder).select("run_key", "path", "pattern_name").collect())
+        assert sorted(store.read(st.BUNDLE_STATUS_TABLE).select("run_key", "status").collect()) == sorted(
+            ingest.bundle_status(spark, folder).select("run_key", "status").collect())
+    for table in (st.BUNDLE_STATUS_TABLE, st.MATCH_TABLE):
+        assert len([*tmp_path.glob(f"{table}/**/*.parquet")]) <= 4
+
+
 def test_incremental_ingest_unpacks_new_archives_only(spark, tmp_path, monkeypatch):
     requests = requests_df(spark, [(1, *RUN, "a###1.zip"), (2, *RUN, "b###1.zip")])
     old = archives_df(spark, {"/in/a###1.zip": make_zip({"logs/x.log": b"1\n2\n"})})
