@@ -63,7 +63,7 @@ def refresh_findings(store: st.Store, requests: DataFrame, archives: DataFrame,
             fresh, ["run_key", "archive_path"], "left_anti"), "earlier-hits")
     else:
         before = hits.limit(0)
-    store.replace_runs(HITS_TABLE, before.unionByName(hits), changed)
+    store.put_runs(HITS_TABLE, before.unionByName(hits), changed)
 
     def total(rows: DataFrame) -> DataFrame:
         return rows.groupBy("run_key", "pattern_name").agg(F.sum("hits").alias("hits"))
