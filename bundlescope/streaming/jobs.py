@@ -34,7 +34,6 @@ EVENT = "_event_time"
 
 ALERTS_TABLE = "alerts"
 HITS_TABLE = "hits"
-_ALERT_SCHEMA = "rule_name string, severity string, hits bigint, run_key string"
 _HITS_SCHEMA = "run_key string, pattern_name string, hits bigint"
 
 
@@ -188,7 +187,7 @@ def alerts(requests: DataFrame, archives: DataFrame, read_archives: Callable[[],
         hits = store.read(HITS_TABLE, _HITS_SCHEMA).join(judged, "run_key", "left_semi") \
             .groupBy("run_key", "pattern_name").agg(F.sum("hits").alias("hits"))
         fired = rlo.judge(judged, hits, rules).where(F.col("fired"))
-        store.replace_runs(ALERTS_TABLE, fired.select("run_key", "rule_name", "severity", "hits"))
+        store.put_runs(ALERTS_TABLE, fired.select("run_key", "rule_name", "severity", "hits"))
         batch.unpersist()
 
     return (landed.unionByName(asked, allowMissingColumns=True)
@@ -198,5 +197,5 @@ def alerts(requests: DataFrame, archives: DataFrame, read_archives: Callable[[],
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
     """The alerts raised so far, one row per run and rule."""
-    return Store(spark, sink).read(ALERTS_TABLE, _ALERT_SCHEMA) \
+    return Store(spark, sink).read(ALERTS_TABLE) \
         .select("run_key", "rule_name", "severity", "hits")
