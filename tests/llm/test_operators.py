@@ -155,6 +155,14 @@ def test_recurrent_training_grows_with_the_documents(spark, monkeypatch):
     assert more > np.mean([r.score for r in likelihood.score_likelihood(asked, docs).collect()]) + 5
 
 
+def test_recurrent_model_learns_from_every_training_document(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"a b{i % 7} c") for i in range(300)], "doc_id int, text string")
+    learned, checkpoint = [], type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda df: (learned.append(checkpoint(df)), learned[-1])[1])
+    likelihood.score_likelihood(docs, docs)
+    assert [df.count() for df in learned if df.columns == ["round", "t"]] == [300]
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 8)).round(3)
