@@ -204,6 +204,26 @@ def test_quality_on_held_out_documents(spark, data_dir):
     assert right > 0.95
 
 
+def test_quality_learns_from_all_labelled_documents(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    # Feature rows of which only the good ones have a first value above zero, most of them barely.
+    found = np.zeros((6000, quality.N_FEATURES))
+    labels = (np.arange(6000) % 3 > 0).astype(int)
+    found[:, 0] = np.where(labels == 1, 0.01, -0.01) + np.where(labels == 1, 1, -1) * rng.random(6000)
+    rows = spark.createDataFrame([(int(v), f.tolist()) for v, f in zip(labels, found)], "label int, f array<double>")
+    fitted = []
+    monkeypatch.setattr(quality, "GROUP_DOCUMENTS", 500)
+    threshold = quality._threshold
+    monkeypatch.setattr(quality, "_threshold", lambda s, *n: fitted.append(s.count()) or threshold(s, *n))
+    model = quality._learn(rows.repartition(5))
+    assert fitted == [6000]
+    scores = np.sort((found * model.weights).sum(1))
+    assert model.threshold == scores[1999:2001].mean()
+    # One document among many of the other label still counts, in every group.
+    rare = quality._learn(rows.where("label = 1").union(rows.where("label = 0").limit(1)))
+    assert rare.weights[0] > 0
+
+
 def test_mix_lifts_rare_sources(spark):
     rows = [(i, "one two three", "big" if i % 10 else "small") for i in range(3000)]
     df = spark.createDataFrame(rows, "doc_id int, text string, source string")
