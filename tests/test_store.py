@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
+from bundlescope.plans import exchange
 from bundlescope.session import scratch_dir
 from bundlescope.sources import catalogs
 from bundlescope.sources import csv as csvio
@@ -42,6 +44,19 @@ def test_a_run_is_one_file_unless_it_is_large(spark, tmp_path):
         assert {r.n for r in store.read_runs(table, runs).collect()} == set(range(0, 4000, 20))
 
 
+def test_tables_are_published_side_by_side(spark):
+    meet = threading.Barrier(len(exchange.PUBLISHED_TABLES), timeout=30)
+
+    class Waiting:
+        def __init__(self):
+            self.spark = spark
+
+        def replace_runs(self, *_, **__):
+            meet.wait()  # breaks unless all writes run at once
+
+    exchange.publish(Waiting(), dict.fromkeys(exchange.PUBLISHED_TABLES), None)
+
+
 def test_short_results_of_many_runs_share_files(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     first = _rows(spark, [(f"r{i}", "p", i) for i in range(30)])
