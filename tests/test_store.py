@@ -44,6 +44,16 @@ def test_a_run_is_one_file_unless_it_is_large(spark, tmp_path):
         assert {r.n for r in store.read_runs(table, runs).collect()} == set(range(0, 4000, 20))
 
 
+def test_only_stored_runs_are_overwritten(spark, monkeypatch):
+    store, modes = Store(spark, scratch_dir(spark, "store-test")), []
+    writer = Store._writer
+    monkeypatch.setattr(Store, "_writer", lambda self, df, mode: modes.append(mode) or writer(self, df, mode))
+    for n in (1, 2):
+        store.replace_runs("t", _rows(spark, [("A", "A/x", n), ("B", "B/x", n)]))
+    assert modes == ["append", "overwrite"]
+    assert sorted((r.run_key, r.n) for r in store.read("t").collect()) == [("A", 2), ("B", 2)]
+
+
 def test_tables_are_published_side_by_side(spark):
     meet = threading.Barrier(len(exchange.PUBLISHED_TABLES), timeout=30)
 
