@@ -40,16 +40,16 @@ def frequent_lines(lines: DataFrame, support: float = 0.005) -> DataFrame:
     Lines are first counted by a 64-bit hash (8 bytes a row cross the
     shuffle, not the text); at most ``1/support`` hashes per product can pass
     the threshold, so that heavy set is small by construction and is
-    broadcast to count the matching texts exactly.
+    broadcast to count the matching texts exactly.  ``lines`` is read once for
+    each of the two counts.
     """
     keyed = lines.select("product", "log_text", F.xxhash64("log_text").alias("h"))
-    totals = keyed.groupBy("product").agg(F.count("*").alias("n"))
     by_hash = keyed.groupBy("product", "h").agg(F.count("*").alias("c"))
+    totals = by_hash.groupBy("product").agg(F.sum("c").alias("n"))
     heavy = by_hash.join(totals, "product") \
-        .where(F.col("c") > F.col("n") * support).select("product", "h")
-    exact = keyed.join(small_side(heavy), ["product", "h"]) \
-        .groupBy("product", "log_text").agg(F.count("*").alias("est_lines"))
-    return exact.join(totals, "product") \
+        .where(F.col("c") > F.col("n") * support).select("product", "h", "n").checkpoint()
+    return keyed.join(small_side(heavy), ["product", "h"]) \
+        .groupBy("product", "log_text", "n").agg(F.count("*").alias("est_lines")) \
         .where(F.col("est_lines") > F.col("n") * support) \
         .select("product", "log_text", F.col("est_lines").cast("bigint"))
 
