@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bundlescope.operators.joins import small_side
+from bundlescope.session import scratch_dir
 
 #: Masks applied in order: (regex, placeholder).
 MASKS = [
@@ -46,10 +47,15 @@ def template_counts(lines: DataFrame) -> DataFrame:
 
 
 def anomaly_scores(lines: DataFrame) -> DataFrame:
-    """Each line with -log2 of its template's share of the product's lines."""
-    templated = lines.withColumn("template", template("log_text"))
+    """Each line with -log2 of its template's share of the product's lines.
+
+    Templates are written once and then counted, as masking takes most of the time."""
+    folder = scratch_dir(lines.sparkSession, "templates")
+    lines.select("run_key", "path", "row_index", "product", template("log_text").alias("template")) \
+        .write.parquet(folder)
+    templated = lines.sparkSession.read.parquet(folder)
     counts = templated.groupBy("product", "template").agg(F.count("*").alias("c"))
-    totals = templated.groupBy("product").agg(F.count("*").alias("n"))
+    totals = counts.groupBy("product").agg(F.sum("c").alias("n"))
     freq = counts.join(totals, "product") \
         .select("product", "template", (-F.log2(F.col("c") / F.col("n"))).alias("score"))
     return templated.join(small_side(freq), ["product", "template"]).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bundlescope.operators import sketches
+from bundlescope.operators import mining, sketches
 
 LINES = [("a", "disk 1 failed")] * 6 + [("a", "disk 2 failed")] * 2 + [("b", "up")]
 
@@ -29,3 +29,10 @@ def test_frequent_lines_reads_lines_twice(counted_lines):
     got = sorted(map(tuple, sketches.frequent_lines(lines, 0.5).collect()))
     assert got == [("a", "disk 1 failed", 6), ("b", "up", 1)]
     assert read.value == 2 * len(LINES)
+
+
+def test_anomaly_scores_reads_lines_once(counted_lines):
+    lines, read = counted_lines
+    got = {r.row_index: (r.template, r.score) for r in mining.anomaly_scores(lines).collect()}
+    assert got == {i: ("up" if p == "b" else "disk <NUM> failed", 0.0) for i, (p, _) in enumerate(LINES)}
+    assert read.value == len(LINES)
