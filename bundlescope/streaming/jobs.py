@@ -24,6 +24,7 @@ from bundlescope.operators import lines as lo
 from bundlescope.operators import matching as mo
 from bundlescope.operators import patterns as po
 from bundlescope.operators import rules as rlo
+from bundlescope.operators.joins import small_side
 from bundlescope.operators.runs import has_identity
 from bundlescope.sources.archives import KIND_ARCHIVE
 from bundlescope.sources.store import Store
@@ -122,14 +123,17 @@ def run_archive_stream(requests: DataFrame, archives: DataFrame) -> DataFrame:
 def _entries_of(batch: DataFrame, read_archives: Callable[[], DataFrame],
                 keep_content: bool = True) -> DataFrame:
     """Unpacked entries of the archives in a batch.  The batch's span of landing
-    times goes to the scan, which skips the files and row groups outside it."""
-    wanted = fo.runs_by(batch, "archive_path")
+    times goes to the scan, which skips the files and row groups outside it.  Archives
+    that landed together often lie in one row group, which a single task reads, so they
+    are spread over tasks before they are unpacked."""
+    wanted = small_side(fo.runs_by(batch, "archive_path"))
     span = batch.agg(F.min("landed").alias("first"), F.max("landed").alias("last")).first()
     archives = read_archives()
     when = archives.schema["modification_time"].dataType
     landed = archives.where(F.col("modification_time").between(
         F.lit(span["first"]).cast(when), F.lit(span["last"]).cast(when)))
-    return fo.unpack_runs(landed.join(wanted, F.col("path") == F.col("archive_path")), keep_content)
+    return fo.unpack_runs(landed.join(wanted, F.col("path") == F.col("archive_path")).repartition("path"),
+                          keep_content)
 
 
 def ingest(requests: DataFrame, archives: DataFrame, read_archives: Callable[[], DataFrame],

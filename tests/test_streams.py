@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
+from bundlescope.operators.runs import RUN_COLUMNS
 from bundlescope.streaming import jobs as sj
 from tests.conftest import archives_df, make_zip, requests_df
 
@@ -27,6 +29,18 @@ def test_archive_near_any_request_is_ingested_once(spark, tmp_path):
     assert sorted(r.log_text for r in sj.read_sink(spark, raw).collect()) == ["1", "2"]
 
 
+def test_archives_of_one_row_group_are_unpacked_by_many_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+    rng = random.Random(1)
+    landed = archives_df(spark, {f"/in/{i}.zip": make_zip({"x.log": rng.randbytes(1 << 20)}) for i in range(12)})
+    landed.coalesce(1).write.parquet(str(tmp_path / "archives"))
+    batch = landed.select(F.lit("r").alias("run_key"), *[F.lit("x").alias(c) for c in RUN_COLUMNS[1:]],
+                          F.col("path").alias("archive_path"), F.col("modification_time").cast("string").alias("landed"))
+    entries = sj._entries_of(batch, lambda: spark.read.parquet(str(tmp_path / "archives")))
+    tasks = entries.where("kind = 'file'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 2 and sum(t[1] for t in tasks) == 12
+
+
 def test_alerts_count_all_archives_and_runs_without_any(spark, tmp_path):
     from pyspark.sql import functions as F
     # Two archives of one name land five days apart, each in a batch of its own.
