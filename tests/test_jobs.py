@@ -56,6 +56,8 @@ def test_incremental_ingest_unpacks_new_archives_only(spark, tmp_path, monkeypat
     assert [r.log_text for r in again.collect()] == ["3"]
     assert exchange.incremental_ingest(spark, requests, late, store).count() == 0
     assert store.read(st.RAW_TABLE).count() == 3
+    for table in (st.RAW_TABLE, st.STATUS_TABLE):
+        assert not [*tmp_path.glob(f"{table}/run_key=*")]
 
 
 def test_safety_issues_below_the_third_level_and_after_damage(spark):

@@ -79,6 +79,18 @@ def test_short_results_of_many_runs_share_files(spark, tmp_path):
                          + [("r1", "q", -1)] * 2 + [("r3", "loose", 0)])
 
 
+def test_a_table_keeps_its_form(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    old = _rows(spark, [("A", "p", 1), ("B", "p", 1)])
+    new, cleared = _rows(spark, [("A", "p", 2)]), spark.createDataFrame([("B",)], "run_key string")
+    for table, first, then in (("folders", store.replace_runs, store.put_runs),
+                               ("files", store.put_runs, store.replace_runs)):
+        first(table, old)
+        then(table, new, cleared)
+        assert [tuple(r) for r in store.read(table).select("run_key", "n").collect()] == [("A", 2)]
+        assert bool([*tmp_path.glob(f"{table}/run_key=*")]) == (table == "folders")
+
+
 def test_run_keys_stay_text(spark):
     store = Store(spark, scratch_dir(spark, "store-text"))
     df = _rows(spark, [("007", "007/a", 1), ("u###t@1###P###b", "x", 2)])
