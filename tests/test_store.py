@@ -140,6 +140,19 @@ def test_large_csv_is_read_by_many_tasks(spark, small_splits):
     assert {int(r.id): r.v for r in back.collect()} == dict(enumerate(values * 4))
 
 
+def test_compressed_csv_is_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csvio, "ROWS_PER_FILE", 100)
+    csvio.write_csv(spark.range(0, 950, 1, 1).selectExpr("concat(' ', id) v"), str(tmp_path / "c"), "gzip")
+    assert len([*tmp_path.glob("c/*.csv.gz")]) == 10
+    assert sorted(r.v for r in csvio.read_csv(spark, str(tmp_path / "c")).collect()) == sorted(f" {i}" for i in range(950))
+
+
+def test_exported_lines_take_less_room_than_their_text(spark, data_dir, tmp_path):
+    lines = exchange.csv_export(spark, f"{data_dir}/sf0.001", Store(spark, str(tmp_path)))
+    text = lines.select(F.sum(F.length(F.concat_ws(",", *lines.columns)))).first()[0]
+    assert sum(f.stat().st_size for f in tmp_path.glob("csv/*/*.csv*")) < text / 3
+
+
 def test_csv_of_one_column(spark):
     values = ["", " ", "\0", "\n", "\u0001_", "a"]
     folder = scratch_dir(spark, "csv")
