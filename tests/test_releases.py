@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from bundlescope.functions.regex import required_text
@@ -57,13 +58,14 @@ def test_records_equal_plain_version(spark, data_dir, tmp_path):
     assert values == _record_values(folder) and len(values) > 100
 
 
-def test_new_release_touches_only_what_changed(spark, data_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("shared_files", [False, True])
+def test_new_release_touches_only_what_changed(spark, data_dir, tmp_path, monkeypatch, shared_files):
     folder = os.path.join(data_dir, "sf0.01")
     catalog = catalogs.read_pattern_catalog(spark, folder)
     version = F.coalesce("rel_version", F.lit(""))
     old, new = catalog.where(version != "5.0"), catalog.where(version != "4.2")
     store, staged = st.Store(spark, str(tmp_path)), jobs.stage(spark, folder)
-    jobs.write_records(store, staged, old)
+    jobs.write_records(store, staged, old, shared_files)
     applied = []
     extract = po.apply_definitions
     monkeypatch.setattr(po, "apply_definitions", lambda files, defs: (
@@ -83,4 +85,5 @@ def test_new_release_touches_only_what_changed(spark, data_dir, tmp_path, monkey
     before, after = counts(before), counts(want)
     assert report == {k: (before[k], after[k]) for k in before.keys() | after.keys() if before[k] != after[k]}
     assert releases.update_records(store, *uploads, new).count() == 0
+    assert bool([*tmp_path.glob(f"{st.PATTERN_TABLE}/run_key=*")]) != shared_files
     assert Counter(stored.collect()) == Counter(want)
